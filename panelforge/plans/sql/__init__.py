@@ -20,7 +20,7 @@ def load(name: str) -> str:
     out = []
     for line in text.splitlines():
         if line.startswith(_INCLUDE):
-            out.append(resources.files(__package__).joinpath(f"{line[len(_INCLUDE):].strip()}.sql").read_text())
+            out.append(load(line[len(_INCLUDE):].strip()))
         else:
             out.append(line)
     return "\n".join(out)
@@ -30,5 +30,5 @@ def available() -> list[str]:
     return sorted(
         p.name[:-4]
         for p in resources.files(__package__).iterdir()
-        if p.name.endswith(".sql") and p.name != "panel_base.sql"
+        if p.name.endswith(".sql") and not p.name.endswith("_base.sql")
     )

@@ -68,3 +68,56 @@ def test_job_matches_sql(spark, tables_dir, name):
         expected = con.sql(reference_sql.load(name)).fetchall()
     problem = same_rows([tuple(r) for r in actual], expected)
     assert problem is None, f"{name}: {problem}"
+
+
+
+
+def _more_jobs():
+    from panelforge.plans import evaluation, splits
+
+    return {
+        "chronological_split": splits.chronological_split_job,
+        "class_balance": splits.class_balance_job,
+        "scaler_stats": splits.scaler_stats_job,
+        "scaled_features": splits.scaled_features_job,
+        "split_features": splits.split_features_job,
+        "model_splits_build": splits.model_splits_build_job,
+        "split_scan": splits.split_scan_job,
+        "scored_outcomes": evaluation.scored_outcomes_job,
+        "split_accuracy": evaluation.split_accuracy_job,
+        "split_precision": evaluation.split_precision_job,
+        "split_recall": evaluation.split_recall_job,
+        "split_f1": evaluation.split_f1_job,
+        "split_roc_auc": evaluation.split_roc_auc_job,
+        "prediction_counts": evaluation.prediction_counts_job,
+        "confusion_matrix": evaluation.confusion_matrix_job,
+        "classification_report": evaluation.classification_report_job,
+        "evaluate_splits": evaluation.evaluate_splits_job,
+        "tuning_leaderboard": evaluation.tuning_leaderboard_job,
+        "best_candidate": evaluation.best_candidate_job,
+        "report_sink": evaluation.report_sink_job,
+    }
+
+
+MORE = _more_jobs()
+
+
+@pytest.mark.parametrize("name", sorted(MORE))
+def test_split_and_score_job_matches_sql(spark, tables_dir, name):
+    actual = MORE[name](spark, tables_dir).collect()
+    expected = duck(tables_dir).sql(reference_sql.load(name)).fetchall()
+    problem = same_rows([tuple(r) for r in actual], expected)
+    assert problem is None, f"{name}: {problem}"
+
+
+def test_approx_auc_within_one_percent(spark, tables_dir):
+    from panelforge.plans import evaluation
+
+    exact = {(r.run_id, r.split): r.roc_auc for r in evaluation.split_roc_auc_job(spark, tables_dir).collect()}
+    approx = {(r.run_id, r.split): r.roc_auc_approx for r in evaluation.approx_roc_auc_job(spark, tables_dir).collect()}
+    assert exact.keys() == approx.keys()
+    for k, v in exact.items():
+        if v is None:
+            assert approx[k] is None
+        else:
+            assert 0.0 <= approx[k] <= 1.0 and abs(approx[k] - v) <= 0.01 * v
