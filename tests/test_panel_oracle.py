@@ -121,3 +121,27 @@ def test_approx_auc_within_one_percent(spark, tables_dir):
             assert approx[k] is None
         else:
             assert 0.0 <= approx[k] <= 1.0 and abs(approx[k] - v) <= 0.01 * v
+
+
+def _incremental_jobs():
+    from panelforge.plans import incremental, streams
+
+    return {
+        "quote_upsert": incremental.quote_upsert_job,
+        "macro_upsert": incremental.macro_upsert_job,
+        "panel_refresh_upsert": incremental.panel_refresh_upsert_job,
+        "month_end_close_stream": streams.month_end_close_stream_job,
+        "macro_snapshot_stream": streams.macro_snapshot_stream_job,
+        "score_metrics_stream": streams.score_metrics_stream_job,
+    }
+
+
+INCREMENTAL = _incremental_jobs()
+
+
+@pytest.mark.parametrize("name", sorted(INCREMENTAL))
+def test_incremental_job_matches_sql(spark, tables_dir, name):
+    actual = INCREMENTAL[name](spark, tables_dir).collect()
+    expected = duck(tables_dir).sql(reference_sql.load(name)).fetchall()
+    problem = same_rows([tuple(r) for r in actual], expected)
+    assert problem is None, f"{name}: {problem}"
