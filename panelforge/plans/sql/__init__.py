@@ -16,7 +16,11 @@ _INCLUDE = "--@include "
 
 def load(name: str) -> str:
     """The complete SQL statement of ``name``, with includes expanded."""
-    text = resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    return expand(resources.files(__package__).joinpath(f"{name}.sql").read_text())
+
+
+def expand(text: str) -> str:
+    """``text`` with every ``--@include <name>`` line replaced by that statement."""
     out = []
     for line in text.splitlines():
         if line.startswith(_INCLUDE):
