@@ -50,6 +50,25 @@ DAILY_STATE_SCHEMA = T.StructType(
     ]
 )
 
+CLOSE_WINNER = T.StructType(
+    [
+        T.StructField("trade_date", T.DateType()),
+        T.StructField("quote_ts", T.TimestampNTZType()),
+        T.StructField("loaded_at", T.TimestampNTZType()),
+        T.StructField("quote_id", T.LongType()),
+        T.StructField("adj_close", T.DoubleType()),
+    ]
+)
+
+CLOSE_STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("ticker", T.StringType()),
+        T.StructField("month_end", T.DateType()),
+        T.StructField("w", CLOSE_WINNER),
+        T.StructField("month_year", T.IntegerType()),
+    ]
+)
+
 SERIES_WINNER = T.StructType(
     [
         T.StructField("published_at", T.TimestampNTZType()),
@@ -118,10 +137,51 @@ def merge_daily(batch: int):
     return merge
 
 
+def month_close_updates(daily: DataFrame) -> DataFrame:
+    """A batch's daily winners reduced to one month-close candidate per (ticker, month).
+
+    The struct leads with the trading day, so its max is the winner of the
+    month's latest trading day: the close the month-end resampling gives.
+    """
+    w = F.struct(
+        "trade_date",
+        *[F.col(f"w.{f}").alias(f) for f in ("quote_ts", "loaded_at", "quote_id", "adj_close")],
+    )
+    return (
+        daily.groupBy("ticker", F.col("trade_month").alias("month_end"))
+        .agg(F.max(w).alias("w"))
+        .withColumn("month_year", F.year("month_end"))
+    )
+
+
+def merge_month_close(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The greater winner per (ticker, month) stays, so merging a batch twice changes nothing."""
+    key = ["ticker", "month_end", "month_year"]
+    j = old.alias("o").join(new.alias("n"), key, "full")
+    return j.select(*key, F.greatest(F.col("o.w"), F.col("n.w")).alias("w"))
+
+
+def read_month_close(spark: SparkSession, store: str) -> DataFrame:
+    """The stored month-end closes in the layout of the month-end resampling."""
+    s = read_or_empty(spark, f"{store}/month_close", CLOSE_STATE_SCHEMA)
+    return s.select(
+        "ticker", "month_end", F.col("w.adj_close").alias("close"), F.col("w.trade_date").alias("last_trade_date")
+    )
+
+
 def merge_quote_batch(
-    spark: SparkSession, store: str, batch_id: int, quotes: DataFrame, instruments: DataFrame
+    spark: SparkSession,
+    store: str,
+    batch_id: int,
+    quotes: DataFrame,
+    instruments: DataFrame,
+    keep_month_close: bool = False,
 ) -> None:
-    """Quarantine a batch's invalid quotes and upsert its valid ones into the daily table."""
+    """Quarantine a batch's invalid quotes and upsert its valid ones into the daily table.
+
+    With ``keep_month_close`` the batch also folds into the stored month-end
+    closes, touching only the years of the months it carries.
+    """
     classified = classify_quotes(quotes, instruments)
     rejects = quote_rejects(classified).withColumn("batch_id", F.lit(batch_id))
     (
@@ -130,8 +190,18 @@ def merge_quote_batch(
         .partitionBy("batch_id")
         .parquet(f"{store}/quote_rejects")
     )
-    updates = daily_updates(valid_quotes(classified))
+    updates = daily_updates(valid_quotes(classified)).persist()
     upsert_partitions(spark, f"{store}/daily_state", updates, "trade_month", DAILY_STATE_SCHEMA, merge_daily(batch_id))
+    if keep_month_close:
+        upsert_partitions(
+            spark,
+            f"{store}/month_close",
+            month_close_updates(updates),
+            "month_year",
+            CLOSE_STATE_SCHEMA,
+            merge_month_close,
+        )
+    updates.unpersist()
 
 
 def read_daily(spark: SparkSession, store: str) -> DataFrame:
@@ -279,11 +349,12 @@ def run_panel_refresh(
 ) -> DataFrame:
     """Keep the stored clean panel equal to a full build over the rows seen so far.
 
-    Each batch merges new quotes and publications into the stored daily and
-    series tables, rebuilds the panel from them (month-sized work, not raw
-    rows), and writes a new panel version in which only changed keys differ:
-    changed rows are replaced, new complete rows inserted, rows no longer
-    complete deleted.
+    Each batch merges new quotes and publications into the stored daily,
+    month-close and series tables. The month-close table takes only the
+    batch's own rows (a max per ticker and month), so the panel is rebuilt
+    from one row per ticker and month, never from the daily table. Each batch
+    writes a new panel version in which only changed keys differ: changed rows
+    are replaced, new complete rows inserted, rows no longer complete deleted.
     """
     t = Tables(spark, tables_dir)
     log = BatchLog(spark, f"{store}/_batches")
@@ -297,9 +368,11 @@ def run_panel_refresh(
     for batch_id, lo, up in batches:
         if batch_id <= done:
             continue
-        merge_quote_batch(spark, store, batch_id, t.price_quotes.where(_between("loaded_at", lo, up)), t.instruments)
+        batch_quotes = t.price_quotes.where(_between("loaded_at", lo, up))
+        merge_quote_batch(spark, store, batch_id, batch_quotes, t.instruments, keep_month_close=True)
         merge_macro_batch(spark, store, batch_id, t.macro_observations.where(_between("published_at", lo, up)))
-        fresh = PanelBuild(read_daily(spark, store), t.instruments, read_series(spark, store), spec).clean_panel
+        closes = read_month_close(spark, store)
+        fresh = PanelBuild(None, t.instruments, read_series(spark, store), spec, month_close=closes).clean_panel
         fresh = fresh.checkpoint(eager=True)
         current = _current_panel(spark, store, log, spec)
         if current is None:

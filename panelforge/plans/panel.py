@@ -78,19 +78,25 @@ class PanelBuild:
 
     def __init__(
         self,
-        daily: DataFrame,
+        daily: DataFrame | None,
         instruments: DataFrame,
         series_values: DataFrame,
         spec: PanelSpec = PanelSpec(),
+        month_close: DataFrame | None = None,
     ):
+        """``month_close`` (ticker, month_end, close, last_trade_date), when given, replaces
+        the month-end resampling of ``daily``; incremental refreshes keep it stored."""
+        if daily is None and month_close is None:
+            raise ValueError("give daily prices or month-end closes")
         self.daily = daily
         self.instruments = instruments
         self.series_values = series_values
         self.spec = spec
+        self._month_close = month_close
 
     @property
     def spark(self) -> SparkSession:
-        return self.daily.sparkSession
+        return self.instruments.sparkSession
 
     @cached_property
     def benchmark(self) -> str:
@@ -100,6 +106,8 @@ class PanelBuild:
 
     @cached_property
     def month_close(self) -> DataFrame:
+        if self._month_close is not None:
+            return self._month_close
         return month_end_close(self.daily)
 
     @cached_property

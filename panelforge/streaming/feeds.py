@@ -20,6 +20,7 @@ from panelforge.config import PanelSpec
 from panelforge.operators import metrics as M
 from panelforge.operators.macro_ops import forward_fill, month_snapshot, outer_align
 from panelforge.plans.incremental import (
+    CLOSE_STATE_SCHEMA,
     SERIES_STATE_SCHEMA,
     merge_series,
     read_series,
@@ -30,25 +31,6 @@ from panelforge.sources.quotes import classify_quotes, quote_rejects, valid_quot
 from panelforge.sources.tables import MACRO_OBSERVATIONS_SCHEMA, MODEL_SCORES_SCHEMA, PRICE_QUOTES_SCHEMA
 from panelforge.streaming.state import read_or_empty, upsert_partitions
 
-CLOSE_WINNER = T.StructType(
-    [
-        T.StructField("trade_date", T.DateType()),
-        T.StructField("quote_ts", T.TimestampNTZType()),
-        T.StructField("loaded_at", T.TimestampNTZType()),
-        T.StructField("quote_id", T.LongType()),
-        T.StructField("adj_close", T.DoubleType()),
-    ]
-)
-
-CLOSE_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("ticker", T.StringType()),
-        T.StructField("month_end", T.DateType()),
-        T.StructField("w", CLOSE_WINNER),
-        T.StructField("month_year", T.IntegerType()),
-    ]
-)
-
 SCORE_WINNER = T.StructType(
     [
         T.StructField("scored_at", T.TimestampNTZType()),

@@ -10,7 +10,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelforge.plans import build, run
-from panelforge.plans.incremental import merge_quote_batch, quote_batches, read_daily, run_macro_upsert, run_quote_upsert
+from panelforge.plans.incremental import (
+    merge_quote_batch,
+    quote_batches,
+    read_daily,
+    read_month_close,
+    run_macro_upsert,
+    run_panel_refresh,
+    run_quote_upsert,
+)
 from panelforge.session import work_root
 from panelforge.sources.tables import Tables
 from panelforge.plans.evaluation import metrics_report, scored_outcomes, split_rows_of
@@ -47,6 +55,21 @@ def test_macro_upsert_resumes(spark, tables):
     assert same_rows(resumed, build.macro_ingest_job(spark, tables).collect()) is None
 
 
+def test_panel_refresh_resumes_and_keeps_month_closes(spark, tables):
+    store = _folder(spark, "panel")
+    run_panel_refresh(spark, tables, store, stop_after=2)
+    resumed = run_panel_refresh(spark, tables, store).collect()
+    assert same_rows(resumed, build.feature_panel_build_job(spark, tables).collect()) is None
+    # The stored month-end closes, fed only by batch rows, equal a resampling of all rows.
+    assert same_rows(read_month_close(spark, store).collect(), build.month_end_close_job(spark, tables).collect()) is None
+    # Replaying a merged batch leaves the stored closes unchanged.
+    t = Tables(spark, tables)
+    b, lo, hi = quote_batches(t.price_quotes, dt.datetime(2025, 7, 1))[1]
+    batch = t.price_quotes.where((F.col("loaded_at") >= lo) & (F.col("loaded_at") < hi))
+    merge_quote_batch(spark, store, b, batch, t.instruments, keep_month_close=True)
+    assert same_rows(read_month_close(spark, store).collect(), build.month_end_close_job(spark, tables).collect()) is None
+
+
 
 
 def test_month_close_stream_restart(spark, tables):
