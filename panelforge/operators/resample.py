@@ -29,6 +29,26 @@ def month_end_close(daily: DataFrame) -> DataFrame:
     )
 
 
+def month_close_winners(valid_quotes: DataFrame) -> DataFrame:
+    """The winning quote of each ticker's month, straight from validated quotes.
+
+    The close of a month is the day winner of its latest trading day. A struct
+    max led by trade_date, then the day's tie-break order (quote_ts,
+    loaded_at, quote_id), picks exactly that quote without forming the daily
+    table first: one shuffle on (ticker, month) that carries only map-side
+    partial maxima, so a heavily quoted ticker sends one row per task and month.
+    """
+    w = F.max(F.struct("trade_date", "quote_ts", "loaded_at", "quote_id", "adj_close"))
+    return valid_quotes.groupBy("ticker", month_end("trade_date").alias("month_end")).agg(w.alias("w"))
+
+
+def closes_of(winners: DataFrame) -> DataFrame:
+    """Month winners in the layout of :func:`month_end_close`."""
+    return winners.select(
+        "ticker", "month_end", F.col("w.adj_close").alias("close"), F.col("w.trade_date").alias("last_trade_date")
+    )
+
+
 def month_span(monthly: DataFrame, col: str = "month_end") -> tuple[dt.date | None, dt.date | None]:
     """Earliest and latest month end of a monthly table: one tiny aggregate row."""
     row = monthly.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelforge.config import SPREAD_COLUMN, PanelSpec
+from panelforge.operators.resample import closes_of, month_close_winners
 from panelforge.plans.panel import (
     PanelBuild,
     benchmark_ticker,
@@ -33,7 +34,14 @@ from panelforge.sources.macro import (
     series_coverage,
     value_parse_report,
 )
-from panelforge.sources.quotes import price_scan, quote_ingest
+from panelforge.sources.quotes import (
+    classify_quotes,
+    daily_prices,
+    price_scan,
+    quote_ingest,
+    quote_rejects,
+    valid_quotes,
+)
 from panelforge.sources.sinks import read_back, write_table
 from panelforge.sources.tables import Tables
 
@@ -72,12 +80,26 @@ def panel_schema(spec: PanelSpec = PanelSpec()) -> T.StructType:
     return T.StructType(fields)
 
 
+def panel_build_with_rejects(
+    spark: SparkSession, tables_dir: str, spec: PanelSpec = PanelSpec()
+) -> tuple[PanelBuild, DataFrame, DataFrame]:
+    """The lazy panel build over the raw tables of ``tables_dir``, and both quarantines.
+
+    Month-end closes come straight from the validated quotes in one
+    aggregate; the daily table stays available on the build for inspection.
+    """
+    t = Tables(spark, tables_dir)
+    classified = classify_quotes(t.price_quotes, t.instruments)
+    valid = valid_quotes(classified)
+    series, macro_rej = macro_ingest(t.macro_observations)
+    closes = closes_of(month_close_winners(valid))
+    build = PanelBuild(daily_prices(valid), t.instruments, series, spec, month_close=closes)
+    return build, quote_rejects(classified), macro_rej
+
+
 def panel_build(spark: SparkSession, tables_dir: str, spec: PanelSpec = PanelSpec()) -> PanelBuild:
     """The lazy panel build over the raw tables of ``tables_dir``."""
-    t = Tables(spark, tables_dir)
-    daily, _ = quote_ingest(t.price_quotes, t.instruments)
-    series, _ = macro_ingest(t.macro_observations)
-    return PanelBuild(daily, t.instruments, series, spec)
+    return panel_build_with_rejects(spark, tables_dir, spec)[0]
 
 
 # -- quotes -------------------------------------------------------------------
@@ -249,12 +271,9 @@ def feature_list_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_panel_to(spark: SparkSession, tables_dir: str, folder: str, spec: PanelSpec = PanelSpec()) -> DataFrame:
     """Validate and quarantine inputs, store the clean panel and its feature list, return the panel."""
-    t = Tables(spark, tables_dir)
-    daily, quote_rej = quote_ingest(t.price_quotes, t.instruments)
-    series, macro_rej = macro_ingest(t.macro_observations)
+    build, quote_rej, macro_rej = panel_build_with_rejects(spark, tables_dir, spec)
     write_table(quote_rej, f"{folder}/quote_rejects")
     write_table(macro_rej, f"{folder}/macro_rejects")
-    build = PanelBuild(daily, t.instruments, series, spec)
     write_table(build.clean_panel, f"{folder}/panel")
     write_table(build.features(), f"{folder}/feature_list")
     return read_back(spark, f"{folder}/panel", panel_schema(spec))

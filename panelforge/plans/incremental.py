@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from panelforge.config import PanelSpec
 from panelforge.functions import month_end
+from panelforge.operators.resample import closes_of
 from panelforge.plans.build import panel_schema
 from panelforge.plans.panel import PanelBuild, panel_columns
 from panelforge.session import new_run_folder
@@ -163,10 +164,7 @@ def merge_month_close(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def read_month_close(spark: SparkSession, store: str) -> DataFrame:
     """The stored month-end closes in the layout of the month-end resampling."""
-    s = read_or_empty(spark, f"{store}/month_close", CLOSE_STATE_SCHEMA)
-    return s.select(
-        "ticker", "month_end", F.col("w.adj_close").alias("close"), F.col("w.trade_date").alias("last_trade_date")
-    )
+    return closes_of(read_or_empty(spark, f"{store}/month_close", CLOSE_STATE_SCHEMA))
 
 
 def merge_quote_batch(

@@ -32,6 +32,7 @@ from panelforge.operators.resample import (
     months_between_ends,
 )
 from panelforge.operators.windows import FEATURE_SUFFIXES, grouped_diff, price_features
+from panelforge.session import work_root
 
 ENTITY_ROLE = "entity"
 BENCHMARK_ROLE = "benchmark"
@@ -106,9 +107,15 @@ class PanelBuild:
 
     @cached_property
     def month_close(self) -> DataFrame:
-        if self._month_close is not None:
-            return self._month_close
-        return month_end_close(self.daily)
+        """Month-end closes, checkpointed to the shared work folder.
+
+        The span, the entity rows and the benchmark's own row all read them;
+        each ticker filter would otherwise push into its own full scan of the
+        raw quotes. The checkpoint holds one row per ticker and month.
+        """
+        closes = self._month_close if self._month_close is not None else month_end_close(self.daily)
+        work_root(self.spark)
+        return closes.checkpoint(eager=True)
 
     @cached_property
     def span(self) -> tuple[dt.date | None, dt.date | None]:

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from panelforge.config import PanelSpec
 from panelforge.operators import metrics as M
 from panelforge.operators.macro_ops import forward_fill, month_snapshot, outer_align
+from panelforge.operators.resample import closes_of, month_close_winners
 from panelforge.plans.incremental import (
     CLOSE_STATE_SCHEMA,
     SERIES_STATE_SCHEMA,
@@ -116,11 +117,7 @@ def month_close_stream(
         classified = classify_quotes(batch, instruments)
         _quarantine(quote_rejects(classified), f"{store}/quote_rejects", batch_id)
         valid = valid_quotes(classified)
-        updates = (
-            valid.groupBy("ticker", F.last_day("trade_date").alias("month_end"))
-            .agg(F.max(F.struct("trade_date", "quote_ts", "loaded_at", "quote_id", "adj_close")).alias("w"))
-            .withColumn("month_year", F.year("month_end"))
-        )
+        updates = month_close_winners(valid).withColumn("month_year", F.year("month_end"))
         upsert_partitions(
             spark,
             f"{store}/month_close",
@@ -131,10 +128,7 @@ def month_close_stream(
         )
 
     _run(spark, _source(spark, quotes_path, PRICE_QUOTES_SCHEMA, max_files), handle, f"{store}/_checkpoint", max_files)
-    out = read_or_empty(spark, f"{store}/month_close", CLOSE_STATE_SCHEMA)
-    return out.select(
-        "ticker", "month_end", F.col("w.adj_close").alias("close"), F.col("w.trade_date").alias("last_trade_date")
-    )
+    return closes_of(read_or_empty(spark, f"{store}/month_close", CLOSE_STATE_SCHEMA))
 
 
 # -- economic snapshot ------------------------------------------------------------
