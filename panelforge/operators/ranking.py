@@ -97,3 +97,14 @@ def top_k(df: DataFrame, value: str, tie: str, k: int) -> DataFrame:
     top = df.orderBy(F.col(value).desc(), F.col(tie).asc()).limit(k)
     w = Window.orderBy(F.col(value).desc(), F.col(tie).asc())
     return top.withColumn("rank", F.row_number().over(w).cast("int"))
+
+
+def top_k_per_group(df: DataFrame, group: list[str], order: list[F.Column], k: int, rank_col: str = "rank") -> DataFrame:
+    """The first k rows of each group under ``order``, numbered from 1.
+
+    Written as ``row_number() <= k`` so Spark plans a partial group limit
+    before the shuffle: every task forwards at most k rows per group, and a
+    group holding most of the rows never reaches one task whole.
+    """
+    w = Window.partitionBy(*group).orderBy(*order)
+    return df.withColumn(rank_col, F.row_number().over(w).cast("int")).where(F.col(rank_col) <= F.lit(k))

@@ -73,7 +73,7 @@ def test_job_matches_sql(spark, tables_dir, name):
 
 
 def _more_jobs():
-    from panelforge.plans import evaluation, splits
+    from panelforge.plans import evaluation, rotation, splits
 
     return {
         "chronological_split": splits.chronological_split_job,
@@ -96,6 +96,8 @@ def _more_jobs():
         "tuning_leaderboard": evaluation.tuning_leaderboard_job,
         "best_candidate": evaluation.best_candidate_job,
         "report_sink": evaluation.report_sink_job,
+        "rotation_picks": rotation.rotation_picks_job,
+        "rotation_backtest": rotation.rotation_backtest_job,
     }
 
 

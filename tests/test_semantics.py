@@ -13,11 +13,12 @@ from panelforge.functions import normalize_ticker, parse_decimal, parse_iso_date
 from panelforge.operators import metrics as M
 from panelforge.operators.encoding import entity_levels
 from panelforge.operators.macro_ops import forward_fill, month_snapshot, outer_align, with_yield_spread
-from panelforge.operators.ranking import grid_table, leaderboard, top_k
+from panelforge.operators.ranking import grid_table, leaderboard, top_k, top_k_per_group
 from panelforge.operators.resample import dense_month_calendar, month_end_close, month_span
 from panelforge.operators.scaling import chronological_split, dense_stats, scaled_array
 from panelforge.operators.windows import carried_price, change_over, full_window_drawdown, full_window_stddev
 from panelforge.plans.panel import outperform_label
+from panelforge.plans.rotation import rotation_backtest, rotation_picks
 from panelforge.sources.series_csv import detect_columns
 
 D = dt.date
@@ -221,3 +222,39 @@ def test_classification_report_rows(spark):
     assert rep["1"].support == 147 and rep["0"].support == 203 and rep["accuracy"].support == 350
     assert rep["accuracy"].precision is None and round(rep["accuracy"].f1, 6) == 0.542857
     assert rep["macro avg"].precision == pytest.approx((rep["0"].precision + rep["1"].precision) / 2)
+
+
+def test_top_k_per_group_ties_and_short_groups(spark):
+    # Month 1 has a tie at the cut; month 2 has fewer rows than k.
+    df = spark.createDataFrame(
+        [(1, "B", 0.9), (1, "A", 0.7), (1, "C", 0.7), (1, "D", 0.7), (1, "E", 0.1), (2, "Z", 0.4), (2, "Y", 0.4)],
+        "g int, ticker string, p double",
+    )
+    out = top_k_per_group(df, ["g"], [F.col("p").desc(), F.col("ticker").asc()], 3).collect()
+    got = sorted((r.g, r["rank"], r.ticker) for r in out)
+    assert got == [(1, 1, "B"), (1, 2, "A"), (1, 3, "C"), (2, 1, "Y"), (2, 2, "Z")]
+
+
+def test_rotation_backtest_by_hand(spark):
+    # Two months of four instruments, k = 2; excess returns chosen so the averages are exact.
+    rows = [
+        (1, "Test", D(2023, 1, 31), "A", 0.9, 1, 0.04),
+        (1, "Test", D(2023, 1, 31), "B", 0.8, 0, -0.02),
+        (1, "Test", D(2023, 1, 31), "C", 0.2, 1, 0.02),
+        (1, "Test", D(2023, 1, 31), "D", 0.1, 0, -0.04),
+        (1, "Test", D(2023, 2, 28), "A", 0.3, 0, -0.01),
+        (1, "Test", D(2023, 2, 28), "B", 0.6, 1, 0.03),
+        (1, "Test", D(2023, 2, 28), "C", 0.6, 1, 0.05),
+        (1, "Test", D(2023, 2, 28), "D", 0.5, 0, -0.03),
+    ]
+    scored = spark.createDataFrame(
+        rows, "run_id int, split string, month_end date, ticker string, prob_up double, target int, excess_next_ret double"
+    )
+    picks = sorted((r.month_end, r["rank"], r.ticker) for r in rotation_picks(scored, k=2).collect())
+    assert picks == [(D(2023, 1, 31), 1, "A"), (D(2023, 1, 31), 2, "B"), (D(2023, 2, 28), 1, "B"), (D(2023, 2, 28), 2, "C")]
+    (r,) = rotation_backtest(scored, k=2).collect()
+    assert (r.months, r.picks) == (2, 4)
+    assert approx(r.hit_rate, 0.75) and approx(r.base_rate, 0.5)
+    assert approx(r.mean_excess_picks, (0.01 + 0.04) / 2)
+    assert approx(r.mean_excess_universe, (0.0 + 0.01) / 2)
+    assert approx(r.excess_spread, 0.025 - 0.005)
