@@ -8,14 +8,16 @@ the picks fared against the benchmark and against the whole scored universe.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge.config import PanelSpec
 from panelforge.operators.ranking import top_k_per_group
 from panelforge.operators.scaling import chronological_split
-from panelforge.plans.build import panel_build
+from panelforge.plans import training
+from panelforge.plans.build import panel_build, panel_schema
 from panelforge.sources.scores import latest_scores
+from panelforge.sources.sinks import read_back
 from panelforge.sources.tables import Tables
 
 # Instruments held each month by the rotation.
@@ -24,6 +26,11 @@ TOP_K = 3
 MONTH = ["run_id", "split", "month_end"]
 
 
+def excess_next_return() -> Column:
+    """The instrument's next-month return minus the benchmark's."""
+    return (F.col("next_etf_ret") - F.col("next_spy_ret")).alias("excess_next_ret")
+
+
 def scored_returns(spark: SparkSession, tables_dir: str, spec: PanelSpec = PanelSpec()) -> DataFrame:
     """Latest saved score per (run, instrument, month) with its split, label and excess next-month return.
 
@@ -31,13 +38,7 @@ def scored_returns(spark: SparkSession, tables_dir: str, spec: PanelSpec = Panel
     benchmark's, the quantity the label compares with zero.
     """
     clean = panel_build(spark, tables_dir, spec).clean_panel
-    rows = chronological_split(clean, spec.splits).select(
-        "ticker",
-        "month_end",
-        "split",
-        "target",
-        (F.col("next_etf_ret") - F.col("next_spy_ret")).alias("excess_next_ret"),
-    )
+    rows = chronological_split(clean, spec.splits).select("ticker", "month_end", "split", "target", excess_next_return())
     scores = latest_scores(Tables(spark, tables_dir).model_scores)
     return scores.join(rows, ["ticker", "month_end"], "inner")
 
@@ -85,6 +86,27 @@ def rotation_backtest(scored: DataFrame, k: int = TOP_K) -> DataFrame:
     )
 
 
+def excess_returns(panel: DataFrame) -> DataFrame:
+    """Next-month return over the benchmark's per panel row."""
+    return panel.select("ticker", "month_end", excess_next_return())
+
+
+def refit_rotation_backtest_in(spark: SparkSession, run_folder: str, spec: PanelSpec = PanelSpec()) -> DataFrame:
+    """The rotation backtest of the refit winner's probabilities over every split.
+
+    ``run_folder`` holds the stored panel and splits; the tuned model is
+    shared with the other model jobs of the application. The rows carry the
+    winning candidate's run id.
+    """
+    tuned = training.tune(spark, run_folder, spec)
+    panel = read_back(spark, f"{run_folder}/panel_build/panel", panel_schema(spec))
+    scored = (
+        tuned.scored.join(excess_returns(panel), ["ticker", "month_end"], "inner")
+        .withColumn("run_id", F.lit(tuned.best.run_id).cast("int"))
+    )
+    return rotation_backtest(scored)
+
+
 def rotation_picks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each model run's top three instruments per month by saved probability."""
     return rotation_picks(scored_returns(spark, tables_dir))
@@ -93,3 +115,8 @@ def rotation_picks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rotation_backtest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each run's monthly top-three basket did against the benchmark and the universe, per split."""
     return rotation_backtest(scored_returns(spark, tables_dir))
+
+
+def refit_rotation_backtest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the refit winning model's monthly top-three baskets did, per split."""
+    return refit_rotation_backtest_in(spark, training.prepared_folder(spark, tables_dir))

@@ -100,6 +100,11 @@ def _prepared(spark: SparkSession, tables_dir: str) -> str:
     return _PREPARED[key]
 
 
+def prepared_folder(spark: SparkSession, tables_dir: str) -> str:
+    """The run folder of ``tables_dir`` shared by the model jobs of this application."""
+    return _prepared(spark, tables_dir)
+
+
 def evaluate_scored(scored: DataFrame) -> DataFrame:
     """Metrics of the refit model per split, in the saved-score report's layout."""
     return (

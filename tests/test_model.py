@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from panelforge.config import Candidate, PanelSpec
 from panelforge.operators import model as ML
-from panelforge.plans import training
+from panelforge.plans import rotation, training
+from panelforge.plans.build import panel_schema
+from panelforge.sources.sinks import read_back
 from panelforge.plans.splits import model_splits_build_to
 from panelforge.session import new_run_folder
 
@@ -57,3 +59,25 @@ def test_tuning_invariants(spark, prepared):
     assert all(r.importance >= 0 for r in imp)
     assert total == pytest.approx(1.0) or total == 0.0
     assert len(imp) == tuned.feature_list.count()
+
+
+def test_refit_rotation_backtest_matches_brute_force(spark, prepared):
+    spec = PanelSpec(grid=SMALL_GRID)
+    tuned = training.tune(spark, prepared, spec)
+    got = {r.split: r for r in rotation.refit_rotation_backtest_in(spark, prepared, spec).collect()}
+    panel = read_back(spark, f"{prepared}/panel_build/panel", panel_schema()).toPandas()
+    scores = tuned.scored.toPandas().merge(panel[["ticker", "month_end", "next_etf_ret", "next_spy_ret"]])
+    scores["excess"] = scores["next_etf_ret"] - scores["next_spy_ret"]
+    assert set(got) == set(scores["split"])
+    for split, part in scores.groupby("split"):
+        months = []
+        for _, m in part.groupby("month_end"):
+            top = m.sort_values(["prob_up", "ticker"], ascending=[False, True]).head(rotation.TOP_K)
+            months.append((len(top), top["target"].sum(), top["excess"].mean(), m["excess"].mean()))
+        r = got[split]
+        assert r.run_id == tuned.best.run_id
+        assert r.months == len(months) and r.picks == sum(m[0] for m in months)
+        assert r.hit_rate == pytest.approx(sum(m[1] for m in months) / r.picks)
+        assert r.base_rate == pytest.approx(part["target"].mean())
+        assert r.mean_excess_picks == pytest.approx(sum(m[2] for m in months) / len(months))
+        assert r.mean_excess_universe == pytest.approx(sum(m[3] for m in months) / len(months))
