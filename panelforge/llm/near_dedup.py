@@ -13,7 +13,9 @@ confirmed on the full sets.
    sketches sort out hopeless pairs; the rest are confirmed.
 4. Where a bucket still spans several components, the nodes outside its largest
    component are held against all others of the bucket in blocks of bounded
-   size, by their sketches, and what may be similar is confirmed as well.
+   size. There a second parity bitmap, over the whole set, bounds how
+   many shingles two sets differ in, so few pairs short of a link go on to be
+   confirmed.
 """
 
 from __future__ import annotations
@@ -37,6 +39,8 @@ BANDS, BAND_ROWS = 32, 4
 SKETCH_BITS = 512
 # Sketched similarity below which a pair is not confirmed: five standard errors under the threshold.
 HOPELESS = 0.5
+# Bits of the parity bitmap over a whole set.
+PARITY_BITS = 2048
 # Nodes of one bucket compared with as many others in one task.
 BLOCK_NODES = 2048
 
@@ -76,6 +80,9 @@ def _signatures(texts: pa.Array) -> list[pa.Array]:
             keys[rows, k // BAND_ROWS] = mix(keys[rows, k // BAND_ROWS] + mix(least) + np.uint64(k))
             bits[rows, (mix(least + np.uint64(k)) % np.uint64(SKETCH_BITS)).astype(np.int64)] ^= True
     sketches = np.packbits(bits, axis=1)
+    place = np.repeat(np.arange(len(texts)), sizes) * PARITY_BITS + (values % np.uint64(PARITY_BITS)).astype(np.int64)
+    odd = np.bincount(place, minlength=len(texts) * PARITY_BITS).reshape(-1, PARITY_BITS) & 1
+    parities = np.packbits(odd.astype(bool), axis=1)
     has_set = np.repeat(sizes > 0, BANDS)
     key_begin = np.concatenate([[0], np.cumsum(np.where(sizes > 0, BANDS, 0))])
     return [
@@ -83,6 +90,7 @@ def _signatures(texts: pa.Array) -> list[pa.Array]:
         _identities(values, begin),
         pa.ListArray.from_arrays(pa.array(key_begin, pa.int32()), pa.array(keys.ravel()[has_set].view(np.int64))),
         pa.array([row.tobytes() for row in sketches], pa.binary()),
+        pa.array([row.tobytes() for row in parities], pa.binary()),
     ]
 
 
@@ -91,6 +99,7 @@ _SIGNATURE = StructType([
     StructField("identity", BinaryType()),
     StructField("bands", ArrayType(LongType())),
     StructField("sketch", BinaryType()),
+    StructField("parity", BinaryType()),
 ])
 
 
@@ -104,6 +113,15 @@ def similarity(differing: np.ndarray) -> np.ndarray:
 MOST_DIFFERING = int(np.flatnonzero(similarity(np.arange(SKETCH_BITS // 2)) >= HOPELESS)[-1])
 
 
+def _may_reach(differing: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Whether sets of these sizes in sum, whose parity bitmaps differ so much, may reach the threshold.
+
+    Every differing bit takes a shingle that only one set has, so this never
+    turns down a pair that does.
+    """
+    return differing * (100 + THRESHOLD_PERCENT) <= sizes * (100 - THRESHOLD_PERCENT)
+
+
 def _block_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs across components within blocks; rows come sorted by block, the compared nodes first."""
     held: list[tuple] = []
@@ -113,13 +131,21 @@ def _block_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         left, right = [r for r in rows if r[0]], [r for r in rows if not r[0]]
         made = []
         if left and right:
-            sketch = [np.frombuffer(b"".join(r[3] for r in side), np.uint64).reshape(len(side), -1) for side in (left, right)]
-            node = [np.array([r[1] for r in side]) for side in (left, right)]
-            component = [np.array([r[2] for r in side]) for side in (left, right)]
+            (node, component, size), (nodes, components_, sizes) = (
+                [np.array([r[k] for r in side]) for k in (1, 2, 3)] for side in (left, right)
+            )
+            (sketch, parity), (sketches, parities) = (
+                [np.frombuffer(b"".join(r[k] for r in side), np.uint64).reshape(len(side), -1) for k in (4, 5)]
+                for side in (left, right)
+            )
             for k in range(len(left)):
-                differing = np.bitwise_count(sketch[1] ^ sketch[0][k]).sum(axis=1)
-                near = (differing <= MOST_DIFFERING) & (component[1] != component[0][k])
-                made += [(node[0][k], other) for other in node[1][near]]
+                near = np.flatnonzero(
+                    (np.bitwise_count(sketches ^ sketch[k]).sum(axis=1) <= MOST_DIFFERING)
+                    & (components_ != component[k])
+                )
+                differing = np.bitwise_count(parities[near] ^ parity[k]).sum(axis=1)
+                near = near[_may_reach(differing, sizes[near] + size[k])]
+                made += [(node[k], other) for other in nodes[near]]
         columns = np.array(made, dtype=np.int64).reshape(-1, 2)
         return pa.RecordBatch.from_arrays([pa.array(columns[:, 0]), pa.array(columns[:, 1])], ["node", "low"])
 
@@ -165,7 +191,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     nodes = stored(
         signed.filter("n_shingles > 0 and doc_id is not null")
         .groupBy("identity")
-        .agg(F.min("doc_id").alias("least_id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
+        .agg(F.min("doc_id").alias("least_id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"),
+             F.first("parity").alias("parity"), F.first("n_shingles").alias("size"))
         .withColumn("node", F.monotonically_increasing_id()),
         "near-nodes",
     )
@@ -242,24 +269,25 @@ def _remaining_pairs(members: DataFrame, found: DataFrame, nodes: DataFrame) ->
     placed = members.join(found, "node", "left").select(
         "band", "node", F.coalesce("component", "node").alias("component")
     )
-    sizes = placed.groupBy("band", "component").agg(F.count("*").alias("size"))
+    sizes = placed.groupBy("band", "component").agg(F.count("*").alias("held"))
     buckets = sizes.groupBy("band").agg(
-        F.max_by("component", F.struct("size", "component")).alias("main"),
-        F.sum("size").alias("members"),
-        F.max("size").alias("most"),
+        F.max_by("component", F.struct("held", "component")).alias("main"),
+        F.sum("held").alias("members"),
+        F.max("held").alias("most"),
         F.count("*").alias("components"),
     )
     open_buckets = buckets.filter("components > 1 and members > 2")
-    rows = placed.join(open_buckets, "band").join(nodes.select("node", "sketch"), "node")
+    rows = placed.join(open_buckets, "band").join(nodes.select("node", F.col("size").alias("n"), "sketch", "parity"), "node")
     blocks = F.ceil(F.col("members") / BLOCK_NODES).cast("int")
     others = F.ceil((F.col("members") - F.col("most")) / BLOCK_NODES).cast("int")
     spread = F.xxhash64("node")
+    columns = ["node", "component", "n", "sketch", "parity"]
     compared = rows.filter("component <> main").select(
         "band", F.pmod(spread, others).cast("int").alias("i"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("j"),
-        F.lit(True).alias("compared"), "node", "component", "sketch")
+        F.lit(True).alias("compared"), *columns)
     against = rows.select(
         "band", F.explode(F.sequence(F.lit(0), others - 1)).alias("i"), F.pmod(spread, blocks).cast("int").alias("j"),
-        F.lit(False).alias("compared"), "node", "component", "sketch")
+        F.lit(False).alias("compared"), *columns)
     schema = StructType([StructField("node", LongType()), StructField("low", LongType())])
     pairs = (
         compared.unionByName(against)
