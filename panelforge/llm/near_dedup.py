@@ -30,7 +30,7 @@ from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, Stru
 
 from panelforge.llm.components import components
 from panelforge.llm.tables import map_texts, read_table, small_enough, stored
-from panelforge.llm.words import NOT_SPACE, hashed_words, mix, shingle_hashes
+from panelforge.llm.words import NOT_SPACE, distinct, hashed_words, mix, shingle_hashes
 
 SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 75
@@ -51,7 +51,7 @@ _MULTIPLIERS = mix(np.arange(1, _SAMPLES + 1, dtype=np.uint64) * np.uint64(0xA24
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct shingle hashes of each text, and where each set begins."""
     shingles, begin = shingle_hashes(*hashed_words(texts, NOT_SPACE), SHINGLE_WORDS)
-    sets = [np.unique(shingles[begin[k] : begin[k + 1]]) for k in range(len(texts))]
+    sets = [distinct(shingles[begin[k] : begin[k + 1]]) for k in range(len(texts))]
     sizes = np.array([len(s) for s in sets], dtype=np.int64)
     return np.concatenate([*sets, np.empty(0, np.uint64)]), np.concatenate([[0], np.cumsum(sizes)])
 

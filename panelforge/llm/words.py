@@ -29,6 +29,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def distinct(x: np.ndarray) -> np.ndarray:
+    """The different values in order; by sorting, which beats ``np.unique`` on hashes."""
+    x = np.sort(x)
+    return x[np.concatenate([[True], x[1:] != x[:-1]])] if len(x) else x
+
+
 def byte_class(excluded: list[tuple[int, int]]) -> np.ndarray:
     """Boolean table of the 256 byte values, false within the inclusive ranges given."""
     table = np.ones(256, dtype=bool)
@@ -95,7 +101,7 @@ def word_spans(raw: np.ndarray, offsets: np.ndarray, word_byte: np.ndarray) -> t
     edge = np.empty(len(raw) + 1, dtype=bool)
     edge[0] = inside[0]
     np.not_equal(inside[1:], inside[:-1], out=edge[1:])
-    cuts = np.unique(offsets[1:-1])
+    cuts = distinct(offsets[1:-1])
     cuts = cuts[(cuts > 0) & (cuts < len(raw))]
     cuts = cuts[inside[cuts] & inside[cuts - 1]]
     edges = np.flatnonzero(edge)
