@@ -11,6 +11,7 @@ are handed to the tokenizer whole.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,9 @@ import pyarrow as pa
 from panelforge.llm.words import NOT_SPACE, distinct, span_hashes, text_bytes
 
 # Tokens remembered in a worker before it starts anew: some hundred megabytes at most.
-REMEMBERED_TOKENS = 12_000_000
+REMEMBERED_TOKENS = 8_000_000
+# Chunks given to the tokenizer at once; what it returns for each is far larger than the ids.
+ENCODED_AT_ONCE = 1000
 
 
 def _uncertain(raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -76,11 +79,15 @@ class ChunkTokens:
         known = self._keys[at] == hashes if len(self._keys) else np.zeros(len(hashes), dtype=bool)
         new = np.flatnonzero(~known)
         if len(new):
-            made = self._encode([raw[starts[k] : ends[k]].tobytes().decode() for k in example[new]])
-            sizes = np.fromiter(map(len, made), np.int64, len(made))
+            texts_of = [raw[starts[k] : ends[k]].tobytes().decode() for k in example[new]]
+            made, sizes = [], []
+            for k in range(0, len(new), ENCODED_AT_ONCE):
+                some = self._encode(texts_of[k : k + ENCODED_AT_ONCE])
+                sizes += map(len, some)
+                made.append(np.array(list(chain.from_iterable(some)), dtype=np.int32))
             slots = np.arange(len(self._begin) - 1, len(self._begin) - 1 + len(new))
             self._begin = np.concatenate([self._begin, self._begin[-1] + np.cumsum(sizes)])
-            self._ids = np.concatenate([self._ids, np.fromiter((i for ids in made for i in ids), np.int32, sizes.sum())])
+            self._ids = np.concatenate([self._ids, *made])
             keys = np.concatenate([self._keys, hashes[new]])
             order = np.argsort(keys, kind="stable")
             self._keys, self._slots = keys[order], np.concatenate([self._slots, slots])[order]

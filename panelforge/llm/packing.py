@@ -42,6 +42,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id"
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def make():
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks share the cores already
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(shared.value)
