@@ -3,7 +3,6 @@
 from panelforge.functions.parsing import (
     DECIMAL_PATTERN,
     ISO_DATE_PATTERN,
-    finite_or_null,
     month_end,
     normalize_ticker,
     parse_decimal,
@@ -13,7 +12,6 @@ from panelforge.functions.parsing import (
 __all__ = [
     "DECIMAL_PATTERN",
     "ISO_DATE_PATTERN",
-    "finite_or_null",
     "month_end",
     "normalize_ticker",
     "parse_decimal",

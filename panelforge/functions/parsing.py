@@ -10,12 +10,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Whole-text ISO calendar date: four-digit year, two-digit month and day.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Whole-text decimal number: optional sign, digits with an optional fraction or
 # a fraction alone, then an optional exponent. Rejects '.', '', 'NaN', 'inf',
 # '1.5d', '2f' and anything with spaces.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Leading or trailing white space.
 _EDGE_SPACE = r"^\s+|\s+$"
@@ -50,16 +50,6 @@ def parse_decimal(c: str | Column) -> Column:
     return F.when(c.rlike(DECIMAL_PATTERN) & ~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))), v)
 
 
-def finite_or_null(c: str | Column) -> Column:
-    """A double column with NaN and infinities turned into NULL.
-
-    Spark orders NaN above every number, so a NaN left in place would win
-    comparisons such as ``next_ret > benchmark_next_ret``.
-    """
-    c = _col(c)
-    return F.when(~F.isnan(c) & (F.abs(c) < F.lit(float("inf"))), c)
-
-
 def month_end(c: str | Column) -> Column:
     """Calendar month of a date, labelled by its last day."""
     return F.last_day(_col(c))

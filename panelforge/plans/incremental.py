@@ -222,6 +222,32 @@ def _between(col: str, lo, hi) -> F.Column:
     return cond if lo is None else cond & (F.col(col) >= F.lit(lo))
 
 
+def pending_batches(
+    rows: DataFrame, time_column: str, cutoff: dt.datetime, high_water: dt.datetime | None
+) -> list[tuple[dt.datetime | None, dt.datetime, DataFrame]]:
+    """(lower, upper, rows) of the load windows with rows later than ``high_water``.
+
+    The high water is the latest time really merged, not the end of its window,
+    so rows that arrive later within the same month are still picked up.
+    """
+    latest = rows.agg(F.max(time_column)).first()[0]
+    if latest is None or (high_water is not None and latest <= high_water):
+        return []
+    new = rows if high_water is None else rows.where(F.col(time_column) > F.lit(high_water))
+    windows = [(None, cutoff), *monthly_edges(cutoff, latest)]
+    return [
+        (lo, up, new.where(_between(time_column, lo, up)))
+        for lo, up in windows
+        if high_water is None or up > high_water
+    ]
+
+
+def _latest(rows: DataFrame, time_column: str, before: dt.datetime | None) -> dt.datetime | None:
+    """The latest time in ``rows``, or ``before`` when there are none."""
+    found = rows.agg(F.max(time_column)).first()[0]
+    return before if found is None else found
+
+
 def run_quote_upsert(
     spark: SparkSession, tables_dir: str, store: str, cutoff: dt.datetime = QUOTE_CUTOFF, stop_after: int | None = None
 ) -> DataFrame:
@@ -231,13 +257,15 @@ def run_quote_upsert(
     """
     t = Tables(spark, tables_dir)
     log = BatchLog(spark, f"{store}/_batches")
-    done, _, _ = log.last()
-    for batch_id, lo, hi in quote_batches(t.price_quotes, cutoff):
-        if batch_id <= done:
+    done, high, _ = log.last()
+    for _, _, rows in pending_batches(t.price_quotes, "loaded_at", cutoff, high):
+        latest = _latest(rows, "loaded_at", None)
+        if latest is None:
             continue
-        merge_quote_batch(spark, store, batch_id, t.price_quotes.where(_between("loaded_at", lo, hi)), t.instruments)
-        log.record(batch_id, hi)
-        if stop_after is not None and batch_id >= stop_after:
+        done, high = done + 1, latest
+        merge_quote_batch(spark, store, done, rows, t.instruments)
+        log.record(done, high)
+        if stop_after is not None and done >= stop_after:
             break
     return read_daily(spark, store)
 
@@ -304,15 +332,15 @@ def run_macro_upsert(
     """Initial load of rows published before ``cutoff``, then monthly batches of publications."""
     obs = Tables(spark, tables_dir).macro_observations
     log = BatchLog(spark, f"{store}/_batches")
-    done, _, _ = log.last()
-    hi = obs.agg(F.max("published_at")).first()[0]
-    batches = [(0, None, cutoff)] + [(i + 1, lo, up) for i, (lo, up) in enumerate(monthly_edges(cutoff, hi))]
-    for batch_id, lo, up in batches:
-        if batch_id <= done:
+    done, high, _ = log.last()
+    for _, _, rows in pending_batches(obs, "published_at", cutoff, high):
+        latest = _latest(rows, "published_at", None)
+        if latest is None:
             continue
-        merge_macro_batch(spark, store, batch_id, obs.where(_between("published_at", lo, up)))
-        log.record(batch_id, up)
-        if stop_after is not None and batch_id >= stop_after:
+        done, high = done + 1, latest
+        merge_macro_batch(spark, store, done, rows)
+        log.record(done, high)
+        if stop_after is not None and done >= stop_after:
             break
     return read_series(spark, store)
 
@@ -356,19 +384,20 @@ def run_panel_refresh(
     """
     t = Tables(spark, tables_dir)
     log = BatchLog(spark, f"{store}/_batches")
-    done, _, _ = log.last()
-    hi_q = t.price_quotes.agg(F.max("loaded_at")).first()[0]
-    hi_m = t.macro_observations.agg(F.max("published_at")).first()[0]
-    hi = max(x for x in (hi_q, hi_m, cutoff) if x is not None)
-    batches = [(0, None, cutoff)] + [(i + 1, lo, up) for i, (lo, up) in enumerate(monthly_edges(cutoff, hi))]
+    done, quotes_high, series_high = log.last()
+    quotes, series = t.price_quotes, t.macro_observations
+    new_quotes = {up: rows for _, up, rows in pending_batches(quotes, "loaded_at", cutoff, quotes_high)}
+    new_series = {up: rows for _, up, rows in pending_batches(series, "published_at", cutoff, series_high)}
     cols = [c for c in panel_columns(spec) if c not in ("ticker", "month_end")]
     key = ["ticker", "month_end"]
-    for batch_id, lo, up in batches:
-        if batch_id <= done:
+    for up in sorted({*new_quotes, *new_series}):
+        batch_quotes, batch_series = new_quotes.get(up, quotes.limit(0)), new_series.get(up, series.limit(0))
+        latest = _latest(batch_quotes, "loaded_at", None), _latest(batch_series, "published_at", None)
+        if latest == (None, None):
             continue
-        batch_quotes = t.price_quotes.where(_between("loaded_at", lo, up))
+        batch_id = done + 1
         merge_quote_batch(spark, store, batch_id, batch_quotes, t.instruments, keep_month_close=True)
-        merge_macro_batch(spark, store, batch_id, t.macro_observations.where(_between("published_at", lo, up)))
+        merge_macro_batch(spark, store, batch_id, batch_series)
         closes = read_month_close(spark, store)
         fresh = PanelBuild(None, t.instruments, read_series(spark, store), spec, month_close=closes).clean_panel
         fresh = fresh.checkpoint(eager=True)
@@ -380,7 +409,9 @@ def run_panel_refresh(
             kept = current.join(delta, key, "left_anti")
             new_version = kept.unionByName(fresh.join(delta, key, "left_semi"))
         new_version.write.mode("overwrite").parquet(f"{store}/panel/batch={batch_id}")
-        log.record(batch_id, up)
+        quotes_high, series_high = latest[0] or quotes_high, latest[1] or series_high
+        log.record(batch_id, quotes_high, series_high)
+        done = batch_id
         if stop_after is not None and batch_id >= stop_after:
             break
     return _current_panel(spark, store, log, spec)

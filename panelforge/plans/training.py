@@ -41,7 +41,8 @@ class TunedModel:
     feature_list: DataFrame
 
 
-_TUNED: dict[tuple[str, str], TunedModel] = {}
+# Tuned models of this process, by application, run folder and all settings.
+_TUNED: dict[tuple[str, str, PanelSpec], TunedModel] = {}
 
 
 def _candidate_of(grid: tuple[Candidate, ...], run_id: int) -> Candidate:
@@ -61,7 +62,7 @@ def assembled_splits(spark: SparkSession, run_folder: str) -> tuple[DataFrame, D
 
 def tune(spark: SparkSession, run_folder: str, spec: PanelSpec = PanelSpec(), parallelism: int = 4) -> TunedModel:
     """Grid search on Train/Validation, refit of the winner on Train, scores of every split."""
-    key = (spark.sparkContext.applicationId, run_folder)
+    key = (spark.sparkContext.applicationId, run_folder, spec)
     if key in _TUNED:
         return _TUNED[key]
     assembled, train, features = assembled_splits(spark, run_folder)
@@ -73,10 +74,11 @@ def tune(spark: SparkSession, run_folder: str, spec: PanelSpec = PanelSpec(), pa
         s = ML.score(m, held).select(F.lit(run_id).alias("run_id"), "split", "target", "prob_up", "prediction")
         scored = s if scored is None else scored.unionByName(s)
     report = M.evaluate(scored, ["run_id", "split"], "prob_up").withColumnRenamed("split", "dataset")
-    board = leaderboard(report, grid_table(spark, spec.grid)).persist()
+    board = leaderboard(report, grid_table(spark, spec.grid)).checkpoint()
     top = board.where(F.col("rank") == 1).select("run_id").first()
     best = _candidate_of(spec.grid, top["run_id"])
     refit = ML.fit(train, best)
+    train.unpersist()
     final = ML.score(refit, assembled).select("ticker", "month_end", "split", "target", "prob_up", "prediction")
     tuned = TunedModel(board, best, refit, final, features)
     _TUNED[key] = tuned
@@ -90,11 +92,25 @@ def prepared_run(spark: SparkSession, tables_dir: str) -> str:
     return folder
 
 
-_PREPARED: dict[tuple[str, str], str] = {}
+# Run folders of this process, by application, tables folder and the state of its files.
+_PREPARED: dict[tuple[str, str, tuple], str] = {}
+
+
+def _file_state(spark: SparkSession, tables_dir: str) -> tuple:
+    """Name, size and change time of every file of the tables the panel is built from."""
+    jvm = spark.sparkContext._jvm
+    found = []
+    for table in ("price_quotes", "instruments", "macro_observations"):
+        path = jvm.org.apache.hadoop.fs.Path(f"{tables_dir}/{table}.parquet")
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+        while files.hasNext():
+            file = files.next()
+            found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return tuple(sorted(found))
 
 
 def _prepared(spark: SparkSession, tables_dir: str) -> str:
-    key = (spark.sparkContext.applicationId, tables_dir)
+    key = (spark.sparkContext.applicationId, tables_dir, _file_state(spark, tables_dir))
     if key not in _PREPARED:
         _PREPARED[key] = prepared_run(spark, tables_dir)
     return _PREPARED[key]

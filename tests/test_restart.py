@@ -116,3 +116,31 @@ def test_end_to_end_resumes_after_a_stage(spark, tables):
         assert r.roc_auc is None or 0.0 <= r.roc_auc <= 1.0
     again = run.run_all(spark, tables, folder).collect()
     assert same_rows(again, out) is None
+
+
+def test_rows_that_arrive_late_within_a_merged_month_are_merged(spark, tables, tmp_path):
+    """Stop within a month, let more rows of that month arrive, and go on."""
+    early = str(tmp_path / "early")
+    stop = dt.datetime(2025, 10, 10)
+    for name in ("instruments", "macro_series", "model_scores"):
+        spark.read.parquet(f"{tables}/{name}.parquet").write.parquet(f"{early}/{name}.parquet")
+    for name, time in (("price_quotes", "loaded_at"), ("macro_observations", "published_at")):
+        rows = spark.read.parquet(f"{tables}/{name}.parquet")
+        rows.where(F.col(time) < F.lit(stop)).write.parquet(f"{early}/{name}.parquet")
+    for job, once in (
+        (run_quote_upsert, build.quote_ingest_job),
+        (run_macro_upsert, build.macro_ingest_job),
+        (run_panel_refresh, build.feature_panel_build_job),
+    ):
+        store = _folder(spark, "late")
+        job(spark, early, store)
+        assert same_rows(job(spark, tables, store).collect(), once(spark, tables).collect()) is None
+
+
+def test_text_with_a_line_break_is_no_number_or_date(spark):
+    from panelforge.functions.parsing import parse_decimal, parse_iso_date
+
+    row = spark.createDataFrame([("1.5\n", "2024-01-05\n")], "v string, d string").select(
+        parse_decimal("v").alias("v"), parse_iso_date("d").alias("d")
+    )
+    assert tuple(row.first()) == (None, None)
