@@ -114,18 +114,18 @@ def fit_quality(rows: list[np.ndarray], labels: np.ndarray, penalty: float = 1.0
     weights, bias = np.zeros(BUCKETS), 0.0
     train = [k for k in np.flatnonzero(~held) if len(rows[k])]
     sign = np.where(labels == 1, 1.0, -1.0)
-    value = {k: ratio[rows[k]] / np.sqrt(len(rows[k])) for k in train}
-    norm = {k: float(v @ v) + 1.0 for k, v in value.items()}
+    norm = {k: float(np.square(ratio[rows[k]]).sum()) / len(rows[k]) + 1.0 for k in train}
     balance = len(labels) / (2.0 * np.maximum(1, np.bincount(labels.astype(int), minlength=2)))
     alpha = np.zeros(len(labels))
     random = np.random.default_rng(11)
     for _ in range(epochs):
         for k in random.permutation(train):
-            gradient = sign[k] * (weights[rows[k]] @ value[k] + bias) - 1.0
+            value = ratio[rows[k]] / np.sqrt(len(rows[k]))  # made anew each time, to hold the sample only once
+            gradient = sign[k] * (weights[rows[k]] @ value + bias) - 1.0
             new = min(max(alpha[k] - gradient / norm[k], 0.0), penalty * balance[int(labels[k])])
             if new != alpha[k]:
                 step = (new - alpha[k]) * sign[k]
-                weights[rows[k]] += step * value[k]
+                weights[rows[k]] += step * value
                 bias += step
                 alpha[k] = new
 
@@ -177,7 +177,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCU
     order = np.argsort(np.asarray(sample["doc_id"].to_pylist(), dtype=object).astype(str), kind="stable")
     lists = sample["indicators"].combine_chunks()
     values, begin = lists.values.to_numpy(), lists.offsets.to_numpy()
-    rows = [values[begin[k] : begin[k + 1]].astype(np.int64) for k in order]
+    rows = [values[begin[k] : begin[k + 1]] for k in order]
     return fit_quality(rows, sample["quality"].to_numpy()[order])
 
 
