@@ -2,32 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import StringIndexer, StringIndexerModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelforge.config import PanelSpec
 from panelforge.operators.windows import FEATURE_SUFFIXES
-
-
-def fit_entity_levels(entities: DataFrame, col: str = "ticker") -> StringIndexerModel:
-    """Index entity codes in ascending code-point order (level 0 is the first).
-
-    StringIndexer counts levels in parallel and keeps only the sorted level
-    list on the driver, which the model needs anyway to name its features.
-    """
-    return StringIndexer(inputCol=col, outputCol="_level", stringOrderType="alphabetAsc").fit(entities)
+from panelforge.session import work_root
 
 
 def entity_levels(entities: DataFrame, spec: PanelSpec = PanelSpec(), col: str = "ticker") -> DataFrame:
-    """One row per entity: its 0-based level and its indicator feature name.
+    """One row per entity: its 0-based level in code-point order and its indicator feature name.
 
     Level 0 gets no indicator (drop-first encoding), so its feature is NULL
-    and its rows are 0 in every indicator.
+    and its rows are 0 in every indicator. Entities are dealt out by ranges of
+    their code, numbered within each range, and shifted by the sizes of the
+    ranges before it. The ranges are checkpointed, because drawing them a
+    second time could give others.
     """
-    model = fit_entity_levels(entities, col)
-    levels = model.transform(entities.select(col)).select(col, F.col("_level").cast("int").alias("level_index"))
+    work_root(entities.sparkSession)
+    ranges = (
+        entities.where(F.col(col).isNotNull())
+        .select(col)
+        .distinct()
+        .repartitionByRange(col)
+        .withColumn("_range", F.spark_partition_id())
+        .checkpoint()
+    )
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
+    sizes = ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(col)) - 1
+    levels = ranges.withColumn("_place", place).join(offsets, "_range")
+    levels = levels.select(col, (F.col("_offset") + F.col("_place")).cast("int").alias("level_index"))
     feature = F.when(F.col("level_index") > 0, F.concat(F.lit(spec.dummy_prefix), F.col(col)))
     return levels.withColumn("feature", feature)
 

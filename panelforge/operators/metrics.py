@@ -3,9 +3,9 @@
 Every metric takes a DataFrame with group columns, an integer ``target``, an
 integer ``prediction`` and a ``score``, so it can be checked without a model.
 Threshold metrics are ``count_if`` aggregates of one partially-aggregated
-``groupBy``. The exact ROC-AUC first collapses rows to distinct scores, then
-splits each group's score range into buckets, so no single task ever has to
-order a whole hot group.
+``groupBy``. The exact ROC-AUC collapses rows to distinct scores and lets
+Spark range-partition those, so however closely the scores lie together, no
+single task has to order a whole hot group.
 """
 
 from __future__ import annotations
@@ -13,10 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Buckets of the score range used to spread the AUC running sums over tasks.
-AUC_BUCKETS = 1024
-# Bins of the approximate AUC histogram: ties inside a bin count one half.
-APPROX_AUC_BINS = 100_000
+# Quantiles that bound the bins of the approximate AUC: a power of two, for the binary search.
+APPROX_AUC_QUANTILES = 1024
+
+# What is counted per group, or per group and score.
+COUNTS = ["n", "tp", "fp", "fn", "tn", "pred_0", "pred_1"]
 
 
 def _safe_ratio(num: Column, den: Column) -> Column:
@@ -38,102 +39,89 @@ def confusion_counts(scored: DataFrame, by: list[str]) -> DataFrame:
     )
 
 
-def accuracy(c: DataFrame) -> Column:
+def accuracy() -> Column:
     return _safe_ratio(F.col("tp") + F.col("tn"), F.col("n"))
 
 
-def precision(c: DataFrame | None = None) -> Column:
+def precision() -> Column:
     return _safe_ratio(F.col("tp"), F.col("tp") + F.col("fp"))
 
 
-def recall(c: DataFrame | None = None) -> Column:
+def recall() -> Column:
     return _safe_ratio(F.col("tp"), F.col("tp") + F.col("fn"))
 
 
-def f1(c: DataFrame | None = None) -> Column:
+def f1() -> Column:
     """F1 of class 1 only: 2 TP / (2 TP + FP + FN), 0 when undefined."""
     return _safe_ratio(F.lit(2) * F.col("tp"), F.lit(2) * F.col("tp") + F.col("fp") + F.col("fn"))
 
 
-def threshold_metrics(scored: DataFrame, by: list[str]) -> DataFrame:
-    """Accuracy, precision, recall, F1 and prediction counts per group."""
-    c = confusion_counts(scored, by)
-    return c.select(
-        *by,
-        "n",
-        accuracy(c).alias("accuracy"),
-        precision().alias("precision"),
-        recall().alias("recall"),
-        f1().alias("f1"),
-        "pred_0",
-        "pred_1",
-        "tp",
-        "fp",
-        "fn",
-        "tn",
-    )
+def _threshold_columns() -> list[Column]:
+    return [accuracy().alias("accuracy"), precision().alias("precision"), recall().alias("recall"), f1().alias("f1")]
 
 
-def _auc_from_counts(per_score: DataFrame, by: list[str], order_col: str, bucket_col: str) -> DataFrame:
-    """AUC from (group, order value, pos, neg) rows via bucketed running sums.
+def threshold_metrics(scored: DataFrame, by: list[str]) -> DataFrame:
+    """Accuracy, precision, recall, F1 and all counts per group."""
+    return confusion_counts(scored, by).select(*by, *_threshold_columns(), *COUNTS)
 
-    For each distinct score s: pos(s) positives, neg(s) negatives, and
-    below(s) negatives with a lower score. AUC = sum pos(s) (below(s) +
-    neg(s) / 2) / (P N). below(s) is a bucket offset (running sum over the
-    small per-bucket table) plus a running sum inside the bucket.
-    """
-    bucket_neg = per_score.groupBy(*by, bucket_col).agg(F.sum("neg").alias("_bneg"))
-    wb = Window.partitionBy(*by).orderBy(bucket_col).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = bucket_neg.select(*by, bucket_col, F.coalesce(F.sum("_bneg").over(wb), F.lit(0)).alias("_off"))
-    ws = Window.partitionBy(*by, bucket_col).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = per_score.withColumn("_within", F.coalesce(F.sum("neg").over(ws), F.lit(0))).join(
-        offsets, [*by, bucket_col]
-    )
-    below = (F.col("_off") + F.col("_within")).cast("double")
-    contrib = F.col("pos").cast("double") * (below + F.col("neg").cast("double") / F.lit(2.0))
-    totals = ranked.groupBy(*by).agg(
-        F.sum(contrib).alias("_num"),
-        F.sum("pos").cast("double").alias("_p"),
-        F.sum("neg").cast("double").alias("_n"),
-    )
-    auc = F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_num") / (F.col("_p") * F.col("_n")))
-    return totals.select(*by, auc.alias("roc_auc"))
 
+def _ranked_counts(per_score: DataFrame, by: list[str], score: str) -> DataFrame:
+    """Sums of ``COUNTS`` and ``roc_auc`` per group, from one row per group and distinct score.
 
-def _pos_neg(df: DataFrame, by: list[str], key: Column, key_name: str) -> DataFrame:
-    return df.groupBy(*by, key.alias(key_name)).agg(
-        F.count_if(F.col("target") == 1).alias("pos"),
-        F.count_if(F.col("target") == 0).alias("neg"),
+    AUC = sum over scores of pos (below + neg / 2) / (P N), with ``below`` the
+    negatives that score lower. Spark deals the rows out by ranges of (group,
+    score) taken from their own distribution; each range sums what lies below
+    within it, and a running sum over a group's few ranges adds the rest.
+    """
+    pos, neg = F.col("tp") + F.col("fn"), F.col("fp") + F.col("tn")
+    ranges = per_score.repartitionByRange(*by, score).withColumn("_range", F.spark_partition_id())
+    inside = Window.partitionBy(*by, "_range").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
+    below = F.coalesce(F.sum(neg).over(inside), F.lit(0)).cast("double")
+    pairs = ranges.withColumn("_pairs", pos.cast("double") * (below + neg.cast("double") / F.lit(2.0)))
+    sums = pairs.groupBy(*by, "_range").agg(F.sum("_pairs").alias("_pairs"), *[F.sum(c).alias(c) for c in COUNTS])
+    earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offset = F.coalesce(F.sum(neg).over(earlier), F.lit(0)).cast("double")
+    totals = (
+        sums.withColumn("_pairs", F.col("_pairs") + pos.cast("double") * offset)
+        .groupBy(*by)
+        .agg(F.sum("_pairs").alias("_pairs"), *[F.sum(c).alias(c) for c in COUNTS])
     )
-
-
-def _unit_bucket(x: Column, n: int) -> Column:
-    """Bucket of a score in [0, 1]; scores outside are clamped to the end buckets."""
-    return F.least(F.greatest(F.floor(x * F.lit(n)), F.lit(0)), F.lit(n - 1)).cast("int")
+    auc = F.when((pos > 0) & (neg > 0), F.col("_pairs") / (pos.cast("double") * neg.cast("double")))
+    return totals.select(*by, *COUNTS, auc.alias("roc_auc"))
 
 
 def exact_roc_auc(scored: DataFrame, by: list[str], score: str = "score") -> DataFrame:
-    """Exact area under the ROC curve per group; tied scores count one half.
+    """Exact area under the ROC curve per group, for any scores; tied scores count one half.
 
-    NULL for a group lacking either class. Scores are probabilities; scores
-    outside [0, 1] stay exact, they only share an end bucket.
+    NULL for a group lacking either class.
     """
-    per_score = _pos_neg(scored, by, F.col(score), "_s").withColumn("_b", _unit_bucket(F.col("_s"), AUC_BUCKETS))
-    return _auc_from_counts(per_score, by, "_s", "_b")
+    return _ranked_counts(confusion_counts(scored, [*by, score]), by, score).select(*by, "roc_auc")
+
+
+def _lower_bounds(score: str, bounds: str) -> Column:
+    """How many of the ascending ``bounds`` lie below the score, by binary search."""
+    steps = F.array(*[F.lit(2**k) for k in reversed(range(APPROX_AUC_QUANTILES.bit_length() - 1))])
+    return F.aggregate(
+        steps, F.lit(0), lambda at, step: F.when(F.get(bounds, at + step - 1) < F.col(score), at + step).otherwise(at)
+    )
 
 
-def approx_roc_auc(scored: DataFrame, by: list[str], score: str = "score", bins: int = APPROX_AUC_BINS) -> DataFrame:
-    """ROC-AUC from a fixed histogram of the score range.
+def approx_roc_auc(scored: DataFrame, by: list[str], score: str = "score") -> DataFrame:
+    """ROC-AUC per group from a histogram between the quantiles of its own scores.
 
-    Pairs whose scores share a bin count one half, so the error is at most
-    half the share of positive-negative pairs inside one bin; bins of 1e-5
-    make that negligible, and scores with five or fewer decimals are exact.
-    The work per group is bounded by the bin count, not by the row count.
+    Scores that lie strictly between two neighbouring quantiles count as tied.
+    Such a bin holds about a thousandth of the group at most, and the error is
+    at most about that share, whatever the scores. A score that is itself a
+    quantile has its own bin, so frequent scores stay exact. The table is read
+    twice; after that, the work per group is bounded by the bins.
     """
-    per_bin = _pos_neg(scored, by, _unit_bucket(F.col(score), bins), "_bin").withColumn(
-        "_b", (F.col("_bin") * F.lit(AUC_BUCKETS) / F.lit(bins)).cast("int")
-    )
-    return _auc_from_counts(per_bin, by, "_bin", "_b").withColumnRenamed("roc_auc", "roc_auc_approx")
+    shares = [k / APPROX_AUC_QUANTILES for k in range(1, APPROX_AUC_QUANTILES)]
+    quantiles = scored.groupBy(*by).agg(F.percentile_approx(score, shares, 10_000).alias("_bounds"))
+    placed = scored.join(quantiles, by).withColumn("_at", _lower_bounds(score, "_bounds"))
+    on_bound = F.coalesce(F.get("_bounds", F.col("_at")) == F.col(score), F.lit(False))
+    binned = placed.withColumn("_bin", 2 * F.col("_at") + on_bound.cast("int"))
+    counts = confusion_counts(binned, [*by, "_bin"])
+    return _ranked_counts(counts, by, "_bin").select(*by, F.col("roc_auc").alias("roc_auc_approx"))
 
 
 def confusion_matrix(scored: DataFrame, by: list[str]) -> DataFrame:
@@ -192,9 +180,9 @@ def classification_report(scored: DataFrame, by: list[str]) -> DataFrame:
 
 
 def evaluate(scored: DataFrame, by: list[str], score: str = "score") -> DataFrame:
-    """One row per group: accuracy, precision, recall, f1, roc_auc, pred_0, pred_1."""
-    m = threshold_metrics(scored, by)
-    auc = exact_roc_auc(scored, by, score)
-    return m.join(auc, by, "left").select(
-        *by, "accuracy", "precision", "recall", "f1", "roc_auc", "pred_0", "pred_1"
-    )
+    """One row per group: accuracy, precision, recall, f1, roc_auc, pred_0, pred_1.
+
+    All come from one aggregate of the scored table, by group and distinct score.
+    """
+    counts = _ranked_counts(confusion_counts(scored, [*by, score]), by, score)
+    return counts.select(*by, *_threshold_columns(), "roc_auc", "pred_0", "pred_1")

@@ -2,26 +2,29 @@
 
 Rows carry the scaled dense features as an array and the entity level as an
 integer; the model sees the dense features followed by one indicator per
-level above 0, as a sparse vector, so the feature vector stays small however
-many entities there are. (Trees split on order only, so 0/1 indicators and
+level above 0, as a sparse vector, so the stored rows stay small however many
+entities there are. (While it fits, MLlib holds a bin for every feature of every
+row, so training memory grows with entities times rows.) (Trees split on order only, so 0/1 indicators and
 their standardized values give the same partitions of the rows.)
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import OneHotEncoder, OneHotEncoderModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.wrapper import JavaWrapper
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelforge.config import SEED, Candidate
+from panelforge.operators.joins import bounded_broadcast
 
 FEATURES_COL = "_x"
-TRAIN_PARTITIONS = 8
 
 
 class FeatureAssembler:
@@ -65,16 +68,16 @@ def classifier(c: Candidate, seed: int = SEED) -> GBTClassifier:
     )
 
 
-def training_rows(assembled: DataFrame) -> DataFrame:
+def training_rows(assembled: DataFrame, partitions: int) -> DataFrame:
     """Training rows in a fixed layout, so a seed always gives the same model.
 
-    MLlib samples per partition; hash partitioning by key to a fixed count and
+    MLlib samples per partition; hash partitioning by key to a given count and
     sorting within partitions makes the row layout independent of how the
     input happened to be read.
     """
     return (
         assembled.withColumn("_label", F.col("target").cast("double"))
-        .repartition(TRAIN_PARTITIONS, "ticker", "month_end")
+        .repartition(partitions, "ticker", "month_end")
         .sortWithinPartitions("ticker", "month_end")
     )
 
@@ -83,20 +86,56 @@ def fit(train: DataFrame, c: Candidate, seed: int = SEED) -> GBTClassificationMo
     return classifier(c, seed).fit(train)
 
 
+def first_trees(model: GBTClassificationModel, n: int) -> GBTClassificationModel:
+    """The model as it was after ``n`` boosting steps: each step only adds a tree."""
+    if n >= model.getNumTrees:
+        return model
+    jvm = SparkSession.active().sparkContext._jvm
+    tree_class = jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel
+    trees = JavaWrapper._new_java_array([t._java_obj for t in model.trees[:n]], tree_class)
+    weights = JavaWrapper._new_java_array(list(model.treeWeights[:n]), jvm.double)
+    shorter = JavaWrapper._new_java_obj(
+        "org.apache.spark.ml.classification.GBTClassificationModel", f"{model.uid}_{n}", trees, weights
+    )
+    return GBTClassificationModel(shorter).setFeaturesCol(FEATURES_COL)
+
+
 def fit_all(train: DataFrame, grid: tuple[Candidate, ...], parallelism: int = 4) -> dict[int, GBTClassificationModel]:
-    """Fit every candidate; several fits run at once as concurrent Spark jobs."""
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(grid)))) as pool:
-        models = list(pool.map(lambda c: fit(train, c), grid))
-    return {c.run_id: m for c, m in zip(grid, models)}
+    """A model for every candidate; several fits run at once as concurrent Spark jobs.
+
+    Candidates that differ only in their number of trees share one fit, of the
+    largest number, and take their first trees from it.
+    """
+    longest: dict[Candidate, int] = {}
+    for c in grid:
+        alike = replace(c, run_id=0, n_estimators=0)
+        longest[alike] = max(longest.get(alike, 0), c.n_estimators)
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(longest)))) as pool:
+        fits = pool.map(lambda item: fit(train, replace(item[0], n_estimators=item[1])), longest.items())
+        models = dict(zip(longest, fits))
+    return {c.run_id: first_trees(models[replace(c, run_id=0, n_estimators=0)], c.n_estimators) for c in grid}
+
+
+def score_all(models: dict[int, GBTClassificationModel], rows: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` and every model's ``run_id``, ``prob_up`` and ``prediction``, from one pass over the rows."""
+    for run_id, model in models.items():
+        only = model.copy().setRawPredictionCol("").setPredictionCol("").setProbabilityCol(f"_p{run_id}")
+        rows = only.transform(rows)
+    scores = [
+        F.struct(F.lit(run_id).alias("run_id"), vector_to_array(f"_p{run_id}")[1].alias("prob_up")) for run_id in models
+    ]
+    return rows.select(*keep, F.inline(F.array(*scores))).withColumn("prediction", _predicted(0.5))
+
+
+def _predicted(threshold: float) -> F.Column:
+    return F.when(F.col("prob_up") > F.lit(threshold), F.lit(1)).otherwise(F.lit(0)).cast("int")
 
 
 def score(model: GBTClassificationModel, assembled: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Probability of class 1 and the class predicted by the strict threshold."""
     out = model.transform(assembled)
     prob = vector_to_array("probability")[1]
-    return out.withColumn("prob_up", prob).withColumn(
-        "prediction", F.when(F.col("prob_up") > F.lit(threshold), F.lit(1)).otherwise(F.lit(0)).cast("int")
-    )
+    return out.withColumn("prob_up", prob).withColumn("prediction", _predicted(threshold))
 
 
 IMPORTANCE_SCHEMA = T.StructType(
@@ -111,15 +150,14 @@ IMPORTANCE_SCHEMA = T.StructType(
 def importances(spark: SparkSession, model: GBTClassificationModel, feature_list: DataFrame) -> DataFrame:
     """Impurity importance per feature of the ordered feature list (0 for unused ones).
 
-    Only the importance vector comes from the driver-side model; it is
-    attached to the distributed feature list by position.
+    The model holds values only for features it splits on, so their number is
+    bounded by its nodes, not by the features.
     """
-    vec = model.featureImportances
-    values = [(i + 1, float(v)) for i, v in enumerate(vec.toArray())]
-    imp = spark.createDataFrame(values, "feature_index int, importance double")
-    return (
-        feature_list.join(F.broadcast(imp), "feature_index", "left")
-        .select("feature_index", "feature", F.coalesce("importance", F.lit(0.0)).alias("importance"))
+    used = model.featureImportances
+    values = [(int(i) + 1, float(v)) for i, v in zip(used.indices, used.values)]
+    imp = bounded_broadcast(spark.createDataFrame(values, "feature_index int, importance double"), len(values))
+    return feature_list.join(imp, "feature_index", "left").select(
+        "feature_index", "feature", F.coalesce("importance", F.lit(0.0)).alias("importance")
     )
 
 

@@ -37,6 +37,8 @@ from panelforge.sources.macro import (
 from panelforge.sources.quotes import (
     classify_quotes,
     daily_prices,
+    in_dates,
+    in_universe,
     price_scan,
     quote_ingest,
     quote_rejects,
@@ -87,13 +89,18 @@ def panel_build_with_rejects(
 
     Month-end closes come straight from the validated quotes in one
     aggregate; the daily table stays available on the build for inspection.
+    The quarantine covers the quotes of every instrument in the spec's dates,
+    whatever its universe.
     """
     t = Tables(spark, tables_dir)
-    classified = classify_quotes(t.price_quotes, t.instruments)
+    instruments = in_universe(t.instruments, spec.sectors)
+    classified = classify_quotes(in_dates(t.price_quotes, spec.first_date, spec.end_date), t.instruments)
     valid = valid_quotes(classified)
+    if spec.sectors is not None:
+        valid = valid.join(instruments.select("ticker"), "ticker", "left_semi")
     series, macro_rej = macro_ingest(t.macro_observations)
     closes = closes_of(month_close_winners(valid))
-    build = PanelBuild(daily_prices(valid), t.instruments, series, spec, month_close=closes)
+    build = PanelBuild(daily_prices(valid), instruments, series, spec, month_close=closes)
     return build, quote_rejects(classified), macro_rej
 
 
@@ -284,6 +291,32 @@ def feature_panel_build_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_panel_to(spark, tables_dir, new_run_folder(spark, "feature_panel"))
 
 
+STUDY_UNIVERSE = PanelSpec(
+    sectors=(
+        "Information Technology",
+        "Financials",
+        "Energy",
+        "Health Care",
+        "Consumer Discretionary",
+        "Consumer Staples",
+        "Industrials",
+        "Utilities",
+        "Materials",
+        "Real Estate",
+    ),
+    first_date=dt.date(2015, 1, 1),
+    end_date=dt.date(2023, 1, 1),
+)
+
+
+def universe_panel_build_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean panel of ten sectors over the years before the test period, stored with a header."""
+    panel = panel_build(spark, tables_dir, STUDY_UNIVERSE).clean_panel
+    folder = new_run_folder(spark, "universe_panel") + "/panel"
+    write_table(panel, folder, fmt="csv")
+    return read_back(spark, folder, panel_schema(STUDY_UNIVERSE), fmt="csv")
+
+
 def panel_row_order_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return row_order(panel_build(spark, tables_dir).clean_panel)
 

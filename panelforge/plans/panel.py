@@ -233,10 +233,12 @@ def value_columns(spec: PanelSpec = PanelSpec()) -> list[str]:
 
 
 def incomplete_rows(full_panel: DataFrame, spec: PanelSpec = PanelSpec()) -> DataFrame:
-    """Rows that complete cases drops, with how many and which column first is NULL."""
+    """Rows that complete cases drops, with how many and which column first is NULL or NaN."""
     cols = value_columns(spec)
-    n_missing = sum((F.col(c).isNull().cast("int") for c in cols), F.lit(0))
-    first = F.coalesce(*[F.when(F.col(c).isNull(), F.lit(c)) for c in cols])
+    types = dict(full_panel.dtypes)
+    missing = {c: F.col(c).isNull() | F.isnan(c) if types[c] == "double" else F.col(c).isNull() for c in cols}
+    n_missing = sum((m.cast("int") for m in missing.values()), F.lit(0))
+    first = F.coalesce(*[F.when(m, F.lit(c)) for c, m in missing.items()])
     return (
         full_panel.select("ticker", "month_end", n_missing.alias("n_missing"), first.alias("first_missing"))
         .where(F.col("n_missing") > 0)

@@ -25,7 +25,7 @@ from panelforge.operators.ranking import grid_table, leaderboard, top_k
 from panelforge.plans.evaluation import METRICS_SCHEMA, dataset_order, leaderboard_schema
 from panelforge.plans.splits import model_splits_build_to, read_splits
 from panelforge.session import new_run_folder
-from panelforge.sources.sinks import read_back, write_report
+from panelforge.sources.sinks import read_back, write_report, write_sorted
 
 TOP_K = 15
 
@@ -49,14 +49,16 @@ def _candidate_of(grid: tuple[Candidate, ...], run_id: int) -> Candidate:
     return next(c for c in grid if c.run_id == run_id)
 
 
-def assembled_splits(spark: SparkSession, run_folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def assembled_splits(
+    spark: SparkSession, run_folder: str, spec: PanelSpec = PanelSpec()
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Stored split rows as feature vectors, their training layout, and the feature list."""
     features = spark.read.parquet(f"{run_folder}/panel_build/feature_list")
-    n_dense = len(dense_feature_names(PanelSpec()))
+    n_dense = len(dense_feature_names(spec))
     n_levels = features.where(F.col("feature_index") > n_dense).count() + 1
     rows = read_splits(spark, f"{run_folder}/model_splits/splits")
     assembled = ML.FeatureAssembler(spark, n_levels).transform(rows)
-    train = ML.training_rows(assembled.where(F.col("split") == PanelSpec().splits[0][0])).persist()
+    train = ML.training_rows(assembled.where(F.col("split") == spec.splits[0][0]), spec.train_partitions).persist()
     return assembled, train, features
 
 
@@ -65,14 +67,11 @@ def tune(spark: SparkSession, run_folder: str, spec: PanelSpec = PanelSpec(), pa
     key = (spark.sparkContext.applicationId, run_folder, spec)
     if key in _TUNED:
         return _TUNED[key]
-    assembled, train, features = assembled_splits(spark, run_folder)
+    assembled, train, features = assembled_splits(spark, run_folder, spec)
     models = ML.fit_all(train, spec.grid, parallelism)
     names = [spec.splits[0][0], spec.splits[1][0]]
     held = assembled.where(F.col("split").isin(names))
-    scored = None
-    for run_id, m in models.items():
-        s = ML.score(m, held).select(F.lit(run_id).alias("run_id"), "split", "target", "prob_up", "prediction")
-        scored = s if scored is None else scored.unionByName(s)
+    scored = ML.score_all(models, held, ["split", "target"])
     report = M.evaluate(scored, ["run_id", "split"], "prob_up").withColumnRenamed("split", "dataset")
     board = leaderboard(report, grid_table(spark, spec.grid)).checkpoint()
     top = board.where(F.col("rank") == 1).select("run_id").first()
@@ -137,7 +136,7 @@ def train_and_report_in(spark: SparkSession, run_folder: str, spec: PanelSpec =
     write_report(tuned.board, f"{reports}/tuning", ["rank"])
     write_report(evaluate_scored(tuned.scored), f"{reports}/metrics", [dataset_order()])
     imp = ML.importances(spark, tuned.model, tuned.feature_list)
-    write_report(imp, f"{reports}/feature_importance", [F.col("importance").desc(), "feature_index"])
+    write_sorted(imp, f"{reports}/feature_importance", [F.col("importance").desc(), "feature_index"])
     fields = [f for f in METRICS_SCHEMA.fields if f.name != "run_id"]
     return read_back(spark, f"{reports}/metrics", T.StructType(fields), fmt="csv")
 
@@ -186,7 +185,7 @@ def feature_importance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = _prepared(spark, tables_dir)
     tuned = tune(spark, folder)
     imp = ML.importances(spark, tuned.model, tuned.feature_list)
-    write_report(imp, f"{folder}/importance/feature_importance", [F.col("importance").desc(), "feature_index"])
+    write_sorted(imp, f"{folder}/importance/feature_importance", [F.col("importance").desc(), "feature_index"])
     return imp
 
 

@@ -21,6 +21,20 @@ def known_tickers(instruments: DataFrame) -> DataFrame:
     return instruments.select(F.col("ticker").alias("_known_ticker")).distinct()
 
 
+def in_universe(instruments: DataFrame, sectors: tuple[str, ...] | None) -> DataFrame:
+    """The benchmark and the instruments of the given sectors; all instruments if none are given."""
+    if sectors is None:
+        return instruments
+    return instruments.where(F.col("is_benchmark") | F.col("sector").isin(*sectors))
+
+
+def in_dates(quotes: DataFrame, first: dt.date | None, end: dt.date | None) -> DataFrame:
+    """Quotes with ``first <= trade_date < end``, a filter that reaches the scan; a null bound is open."""
+    if first is not None:
+        quotes = quotes.where(F.col("trade_date") >= F.lit(first))
+    return quotes if end is None else quotes.where(F.col("trade_date") < F.lit(end))
+
+
 def classify_quotes(quotes: DataFrame, instruments: DataFrame) -> DataFrame:
     """Every raw quote with its normalized ticker and the first rule it fails.
 
@@ -65,10 +79,10 @@ def daily_prices(valid: DataFrame) -> DataFrame:
     """One adjusted price per (ticker, trade_date) from validated quotes.
 
     The winner has the latest quote_ts, then the latest loaded_at, then the
-    largest quote_id; a struct max expresses that order in one aggregate, so
-    Spark combines partial maxima before the shuffle even for the heavily
-    quoted benchmark. n_quotes counts distinct quote_id values, so rows
-    delivered twice count once.
+    largest quote_id; a struct max expresses that order in one aggregate.
+    n_quotes counts distinct quote_id values, so rows delivered twice count
+    once. That count makes Spark shuffle every valid quote by its id first,
+    which also spreads the heavily quoted benchmark over all tasks.
     """
     winner = F.max(F.struct("quote_ts", "loaded_at", "quote_id", "adj_close"))
     return (

@@ -48,3 +48,8 @@ def write_report(df: DataFrame, path: str, sort_by: list) -> None:
         .option("header", True)
         .csv(path)
     )
+
+
+def write_sorted(df: DataFrame, path: str, sort_by: list) -> None:
+    """CSV files with headers, written in parallel, whose name order gives the rows in ``sort_by`` order."""
+    write_table(df.orderBy(*sort_by), path, fmt="csv")

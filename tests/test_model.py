@@ -36,6 +36,18 @@ def test_tree_shape_follows_parameters(spark, prepared):
     assert list(m.treeWeights)[1:] == [c.learning_rate] * (c.n_estimators - 1)
 
 
+def test_candidates_with_fewer_trees_share_a_fit(spark, prepared):
+    assembled, train, _ = training.assembled_splits(spark, prepared)
+    grid = (Candidate(1, 3, 0.1, 2, 5), Candidate(2, 6, 0.1, 2, 5), Candidate(3, 4, 0.1, 1, 5))
+    keys = ["ticker", "month_end"]
+    together = ML.score_all(ML.fit_all(train, grid), assembled, keys)
+    for c in grid:
+        alone = ML.score(ML.fit(train, c), assembled).select(*keys, F.col("prob_up").alias("expected"))
+        both = together.where(F.col("run_id") == c.run_id).join(alone, keys)
+        assert both.count() == assembled.count()
+        assert both.where(F.abs(F.col("prob_up") - F.col("expected")) > 1e-12).count() == 0
+
+
 def test_fit_uses_train_rows_only(spark, prepared):
     _, train, _ = training.assembled_splits(spark, prepared)
     assert {r.split for r in train.select("split").distinct().collect()} == {"Train"}

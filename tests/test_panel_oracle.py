@@ -42,6 +42,7 @@ JOBS = {
     "feature_panel_build": build.feature_panel_build_job,
     "panel_row_order": build.panel_row_order_job,
     "incomplete_panel_rows": build.incomplete_panel_rows_job,
+    "universe_panel_build": build.universe_panel_build_job,
     "panel_profile": build.panel_profile_job,
     "panel_month_counts": build.panel_month_counts_job,
     "panel_sink": build.panel_sink_job,

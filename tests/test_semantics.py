@@ -17,8 +17,9 @@ from panelforge.operators.ranking import grid_table, leaderboard, top_k, top_k_p
 from panelforge.operators.resample import dense_month_calendar, month_end_close, month_span
 from panelforge.operators.scaling import chronological_split, dense_stats, scaled_array
 from panelforge.operators.windows import carried_price, change_over, full_window_drawdown, full_window_stddev
-from panelforge.plans.panel import outperform_label
+from panelforge.plans.panel import benchmark_ticker, outperform_label
 from panelforge.plans.rotation import rotation_backtest, rotation_picks
+from panelforge.sources.quotes import quote_ingest
 from panelforge.sources.series_csv import detect_columns
 
 D = dt.date
@@ -189,6 +190,54 @@ def test_auc_matches_brute_force_on_many_ties(spark):
     assert got == pytest.approx(brute, abs=1e-12)
 
 
+def test_auc_of_closely_packed_and_unbounded_scores(spark):
+    import random
+
+    rng = random.Random(11)
+    rows = [("close", 1, 0.5000012), ("close", 0, 0.5000011)]
+    rows += [("many", int(rng.random() < 0.1), 0.5 + rng.random() * 1e-9) for _ in range(3000)]
+    rows += [("wide", rng.randint(0, 1), rng.choice([-7.0, 0.25, 3.0, rng.gauss(0, 50)])) for _ in range(500)]
+    scored = _scored(spark, rows).repartition(7)
+    exact = {r.g: r.roc_auc for r in M.exact_roc_auc(scored, ["g"]).collect()}
+    approx = {r.g: r.roc_auc_approx for r in M.approx_roc_auc(scored, ["g"]).collect()}
+    full = {r.g: r for r in M.evaluate(scored, ["g"]).collect()}
+    assert exact["close"] == approx["close"] == 1.0
+    for g in ("close", "many", "wide"):
+        pos = [s for k, t, s in rows if k == g and t == 1]
+        neg = [s for k, t, s in rows if k == g and t == 0]
+        brute = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p in pos for n in neg) / (len(pos) * len(neg))
+        assert exact[g] == pytest.approx(brute, abs=1e-12) and full[g].roc_auc == exact[g]
+        assert approx[g] == pytest.approx(brute, rel=0.01)
+        assert full[g].pred_0 + full[g].pred_1 == len(pos) + len(neg)
+
+
+def test_benchmark_must_be_the_only_one(spark):
+    for flags in ([False, False], [True, True]):
+        instruments = spark.createDataFrame([(str(k), f) for k, f in enumerate(flags)], "ticker string, is_benchmark boolean")
+        with pytest.raises(ValueError, match="exactly one benchmark"):
+            benchmark_ticker(instruments)
+
+
+def test_latest_quote_wins_and_first_failed_rule_counts(spark):
+    t = dt.datetime
+    rows = [
+        (1, "a ", D(2020, 1, 2), t(2020, 1, 2, 16), t(2020, 1, 3), 1.0),
+        (2, "A", D(2020, 1, 2), t(2020, 1, 2, 17), t(2020, 1, 3), 2.0),
+        (3, "A", D(2020, 1, 2), t(2020, 1, 2, 17), t(2020, 1, 4), 3.0),
+        (4, "A", D(2020, 1, 2), t(2020, 1, 2, 17), t(2020, 1, 4), 4.0),
+        (4, "A", D(2020, 1, 2), t(2020, 1, 2, 17), t(2020, 1, 4), 4.0),
+        (5, "A", D(2020, 1, 2), t(2020, 1, 2, 18), t(2020, 1, 5), None),
+        (6, "zz", D(2020, 1, 2), t(2020, 1, 2, 18), t(2020, 1, 5), None),
+        (7, "A", D(2020, 1, 2), t(2020, 1, 2, 18), t(2020, 1, 5), 0.0),
+    ]
+    schema = "quote_id long, ticker string, trade_date date, quote_ts timestamp, loaded_at timestamp, adj_close double"
+    instruments = spark.createDataFrame([("A",)], "ticker string")
+    daily, rejects = quote_ingest(spark.createDataFrame(rows, schema), instruments)
+    assert [tuple(r) for r in daily.collect()] == [("A", D(2020, 1, 2), 4.0, 4)]
+    got = {r.quote_id: r.reason for r in rejects.collect()}
+    assert got == {5: "missing_price", 6: "unknown_ticker", 7: "nonpositive_price"}
+
+
 def test_degenerate_groups(spark):
     df = _scored(spark, [("a", 0, 0.1), ("a", 0, 0.2), ("b", 1, 0.3), ("b", 1, 0.4)])
     m = {r.g: r for r in M.threshold_metrics(df, ["g"]).collect()}
