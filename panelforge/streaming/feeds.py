@@ -117,7 +117,7 @@ def month_close_stream(
         classified = classify_quotes(batch, instruments)
         _quarantine(quote_rejects(classified), f"{store}/quote_rejects", batch_id)
         valid = valid_quotes(classified)
-        updates = month_close_winners(valid).withColumn("month_year", F.year("month_end"))
+        updates = month_close_winners(valid).withColumn("month_year", F.year("month_end")).persist()
         upsert_partitions(
             spark,
             f"{store}/month_close",
@@ -126,6 +126,7 @@ def month_close_stream(
             CLOSE_STATE_SCHEMA,
             _max_merge(["ticker", "month_end", "month_year"], []),
         )
+        updates.unpersist()
 
     _run(spark, _source(spark, quotes_path, PRICE_QUOTES_SCHEMA, max_files), handle, f"{store}/_checkpoint", max_files)
     return closes_of(read_or_empty(spark, f"{store}/month_close", CLOSE_STATE_SCHEMA))
@@ -194,6 +195,7 @@ def score_metrics_stream(
             batch.where(F.col("prob_up").isNotNull())
             .groupBy("run_id", "ticker", "month_end")
             .agg(F.max(F.struct("scored_at", "score_id", "prob_up")).alias("w"))
+            .persist()
         )
         upsert_partitions(
             spark,
@@ -214,6 +216,7 @@ def score_metrics_stream(
         )
         report = M.evaluate(scored, ["run_id", "split"], "prob_up").withColumnRenamed("split", "dataset")
         upsert_partitions(spark, f"{store}/report", report, "run_id", REPORT_SCHEMA, lambda old, new: new)
+        updates.unpersist()
 
     _run(spark, _source(spark, scores_path, MODEL_SCORES_SCHEMA, max_files), handle, f"{store}/_checkpoint", max_files)
     out = read_or_empty(spark, f"{store}/report", REPORT_SCHEMA)

@@ -2,8 +2,8 @@
 
 A batch touches a few partitions of a table (a few months, a few runs). The
 upsert reads only those partitions, merges them with the batch by key,
-checkpoints the merged rows (so the write no longer depends on the files it
-replaces) and overwrites exactly those partitions with dynamic partition
+checkpoints the merged rows where the table exists (so the write no longer
+depends on the files it replaces) and overwrites exactly those partitions with dynamic partition
 overwrite. Merges are written so that applying the same batch twice gives
 the same table, which makes a rerun after a failure safe.
 """
@@ -51,16 +51,21 @@ def upsert_partitions(
     """Merge ``updates`` into the table, rewriting only partitions the updates touch.
 
     ``merge(old, updates)`` returns the new rows of the touched partitions
-    with the table's columns. Returns the number of partitions rewritten.
+    with the table's columns. Rows are gathered by partition before the write,
+    large partitions over several tasks, so each gets few files. Returns the
+    number of partitions rewritten.
     """
     work_root(spark)
     parts = [r[0] for r in updates.select(part_col).distinct().collect()]
     if not parts:
         return 0
     old = read_or_empty(spark, table_path, schema).where(F.col(part_col).isin(parts))
-    merged = merge(old, updates).select(*[f.name for f in schema.fields]).checkpoint(eager=True)
+    merged = merge(old, updates).select(*[f.name for f in schema.fields])
+    if path_exists(spark, table_path):
+        merged = merged.checkpoint(eager=True)
     (
-        merged.write.mode("overwrite")
+        merged.hint("rebalance", part_col)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(part_col)
         .parquet(table_path)
