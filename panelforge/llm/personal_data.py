@@ -150,19 +150,23 @@ class PersonalDataModel:
         if not proposed:
             return []
         scores = self.trees.probability(np.array([features(text, s) for s in proposed]))
-        busy = sorted((s, e) for _, s, e in taken)
+        busy = _covered(text, taken)
         out: list[Span] = []
         lengths = np.array([e - s for _, s, e in proposed])
         for k in np.lexsort((-lengths, -scores.round(2))):  # of about equal ones the longer
             kind, start, end = proposed[k]
-            if scores[k] >= self.thresholds[kind] and not _overlaps(busy, start, end):
+            if scores[k] >= self.thresholds[kind] and not any(busy[start:end]):
                 out.append(proposed[k])
-                busy = sorted([*busy, (start, end)])
+                busy[start:end] = b"\1" * (end - start)
         return out
 
 
-def _overlaps(busy: list[tuple[int, int]], start: int, end: int) -> bool:
-    return any(s < end and start < e for s, e in busy)
+def _covered(text: str, spans: list[Span]) -> bytearray:
+    """One byte for each character, 1 within any of the spans; looking a span up takes no longer in a long text."""
+    out = bytearray(len(text))
+    for _, start, end in spans:
+        out[start:end] = b"\1" * (end - start)
+    return out
 
 
 def _decoys(random: np.random.Generator, count: int) -> list[str]:
@@ -196,16 +200,17 @@ def training_rows(text: str) -> tuple[list[list[float]], list[int]]:
     """
     rows, labels = [], []
     strict = strict_spans(text)
-    phones = [(s, e) for kind, s, e in strict if kind == "phone"]
+    phone_starts = {e: s for kind, s, e in strict if kind == "phone"}
     cards = {(s, e) for kind, s, e in strict if kind == "card"}
-    others = [(s, e) for kind, s, e in strict if kind != "phone"]
+    phones = _covered(text, [s for s in strict if s[0] == "phone"])
+    others = _covered(text, [s for s in strict if s[0] != "phone"])
     for span in proposals(text):
         kind, start, end = span
         card = kind == "secret" and (start, end) in cards
-        if _overlaps(others, start, end) and not card:
+        if any(others[start:end]) and not card:
             continue
-        inside = any(s <= start and end == e for s, e in phones)
-        if _overlaps(phones, start, end) and not inside:
+        inside = phone_starts.get(end, end) <= start
+        if any(phones[start:end]) and not inside:
             continue
         known = _KNOWN_CREDENTIAL.match(text[start:end]) or _TELLING_NAME.search(text[max(0, start - _CONTEXT) : start])
         written = kind == "contact" and "at" in text[start:end].lower()

@@ -33,7 +33,8 @@ class CharacterMap:
         """Length and replacement of the longest entry that ``text`` has at ``at``."""
         units, found, node = self._units, None, 0
         node ^= self._offset(units[0])
-        for length, byte in enumerate(text[at:], 1):
+        for length in range(1, len(text) - at + 1):
+            byte = text[at + length - 1]
             node ^= byte
             if node >= len(units) or units[node] & 0x800000FF != byte:
                 break
