@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelforge.config import PanelSpec
+from panelforge.operators.drift import ks_distance
 from panelforge.operators.scaling import chronological_split, scaled_array, scaler_stats, unscaled_array
 from panelforge.plans.build import build_panel_to, panel_build, panel_schema
 from panelforge.operators.encoding import dense_feature_names
@@ -79,6 +80,14 @@ def class_balance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return class_balance(chronological_split(clean, spec.splits))
 
 
+def feature_drift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each dense feature's distribution in the later splits lies from the training split's."""
+    spec = PanelSpec()
+    clean = panel_build(spark, tables_dir, spec).clean_panel
+    train, *later = [name for name, _, _ in spec.splits]
+    return ks_distance(chronological_split(clean, spec.splits), dense_feature_names(spec), "split", train, later)
+
+
 def _splits_of(spark: SparkSession, tables_dir: str, spec: PanelSpec) -> ModelSplits:
     build = panel_build(spark, tables_dir, spec)
     return make_model_splits(spark, build.clean_panel, build.levels, spec)

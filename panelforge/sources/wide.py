@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ast
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,3 +23,29 @@ def unpivot_prices(wide: DataFrame, date_col: str = "trade_date") -> DataFrame:
     return long.where(F.col("adj_close").isNotNull()).select(
         "ticker", F.col(date_col).alias("trade_date"), "adj_close"
     )
+
+
+def _header(name: str) -> tuple[str, str | None]:
+    """Field and ticker of a column; two-level headers are stored as text like ``('Close', 'ABC')``."""
+    if name.startswith("("):
+        field, ticker = ast.literal_eval(name)
+        return field, ticker or None
+    return name, None
+
+
+def adjusted_closes(
+    wide: DataFrame, ticker: str | None = None, date_col: str = "trade_date", field: str = "Adj Close"
+) -> DataFrame:
+    """One (ticker, trade_date, adj_close) row per non-null cell of ``field`` in a delivery of several fields.
+
+    Columns are headed by field and ticker, or by field alone when the delivery
+    holds one instrument, which ``ticker`` then names. Other fields never stand
+    in for ``field``: a delivery without it raises ValueError.
+    """
+    headers = {c: _header(c) for c in wide.columns if c != date_col}
+    chosen = {c: named or ticker for c, (found, named) in headers.items() if found == field}
+    if not chosen:
+        raise ValueError(f"the delivery has no {field!r} field")
+    if None in chosen.values():
+        raise ValueError("a delivery headed by field only needs its ticker")
+    return unpivot_prices(wide.select(date_col, *[F.col(f"`{c}`").alias(t) for c, t in chosen.items()]), date_col)

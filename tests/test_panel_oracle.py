@@ -79,6 +79,7 @@ def _more_jobs():
     return {
         "chronological_split": splits.chronological_split_job,
         "class_balance": splits.class_balance_job,
+        "feature_drift": splits.feature_drift_job,
         "scaler_stats": splits.scaler_stats_job,
         "scaled_features": splits.scaled_features_job,
         "split_features": splits.split_features_job,
