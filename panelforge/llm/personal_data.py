@@ -11,12 +11,14 @@ overlap nothing already found.
 No labels are needed: the trees learn from a bounded sample of documents, where
 spans of the strict formats (without what gives them away) and well-known
 credential formats are positive, and everything else proposed, with made-up
-dates, amounts and versions, is negative.
+dates, amounts and versions, is negative. Made-up contacts and credentials join
+the positive ones, so a kind is found however rare it is in the sample.
 """
 
 from __future__ import annotations
 
 import re
+import string
 from dataclasses import dataclass
 
 import numpy as np
@@ -150,6 +152,7 @@ class PersonalDataModel:
         if not proposed:
             return []
         scores = self.trees.probability(np.array([features(text, s) for s in proposed]))
+        scores[[bool(_KNOWN_CREDENTIAL.match(text[s:e])) for _, s, e in proposed]] = 1.0
         busy = _covered(text, taken)
         out: list[Span] = []
         lengths = np.array([e - s for _, s, e in proposed])
@@ -191,6 +194,29 @@ def _decoys(random: np.random.Generator, count: int) -> list[str]:
     return [f"the {makers[k % len(makers)]()} of" for k in range(count)]
 
 
+def _credentials(random: np.random.Generator, count: int) -> list[tuple[str, str]]:
+    """Made-up credentials of the known formats and unspaced card numbers, each with a text that holds it."""
+
+    def signs(alphabet: str, length: int) -> str:
+        return "".join(alphabet[k] for k in random.integers(0, len(alphabet), length))
+
+    def card() -> str:
+        start = "4" + signs(string.digits, 14)
+        return next(start + last for last in string.digits if passes_luhn(start + last))
+
+    upper, mixed, hexadecimal = string.ascii_uppercase + string.digits, string.ascii_letters + string.digits, "0123456789abcdef"
+    makers = [
+        ("use {} for it", lambda: "AKIA" + signs(upper, 16)),
+        ("use {} for it", lambda: "ghp_" + signs(mixed, 36)),
+        ('the token = "{}" of', lambda: signs(hexadecimal, 39) + "7"),
+        ("set api_key={} there", lambda: signs(mixed, 23) + "7"),
+        ("my password: {} and", lambda: signs(mixed, 13) + "7"),
+        ("pay with {} now", card),
+    ]
+    made = [(around, make()) for around, make in (makers[k % len(makers)] for k in range(count))]
+    return [(around.format(value), value) for around, value in made]
+
+
 def training_rows(text: str) -> tuple[list[list[float]], list[int]]:
     """Proposals of one text with their labels.
 
@@ -223,7 +249,7 @@ def fit_personal_data(rows: list[list[float]], labels: list[int]) -> PersonalDat
     """Fit the trees on three quarters of the proposals, and the thresholds on the rest."""
     random = np.random.default_rng(5)
     for decoy in _decoys(random, 400):
-        made, _ = training_rows(decoy)
+        made = [row for row, label in zip(*training_rows(decoy), strict=True) if not label]  # some pass for card numbers
         rows, labels = rows + made, labels + [0] * len(made)
     # Made-up contacts, so that their formats are known however rare they are in the sample.
     for k in range(200):
@@ -231,6 +257,9 @@ def fit_personal_data(rows: list[list[float]], labels: list[int]) -> PersonalDat
         text = [f"call ({a}) {b}-{c} now", f"call {a}-{b}-{c} now", f"ask ann{a} [at] mail{b} [dot] example"][k % 3]
         spans = [s for s in proposals(text) if s[2] - s[1] >= 12]
         rows, labels = rows + [features(text, s) for s in spans], labels + [1] * len(spans)
+    for text, value in _credentials(random, 300):
+        spans = [s for s in proposals(text) if text[s[1] : s[2]] == value]
+        rows, labels = rows + [features(text, s) for s in spans], labels + [1] * len(spans)
     table, truth = np.array(rows, dtype=float), np.array(labels)
     held = random.random(len(truth)) < 0.25
     trees = fit_trees(table[~held], truth[~held])
@@ -243,11 +272,14 @@ def fit_personal_data(rows: list[list[float]], labels: list[int]) -> PersonalDat
 
 
 def _threshold(scores: np.ndarray, truth: np.ndarray) -> float:
-    """The lowest score from which on the wanted share of proposals is right; at least one half."""
+    """The lowest score from which on the wanted share of proposals is right; at least one half.
+
+    Where no score gives that share, the best score of a right proposal, so that a kind is never given up.
+    """
     order = np.argsort(-scores, kind="stable")
     right = np.cumsum(truth[order]) / np.arange(1, len(order) + 1)
     good = np.flatnonzero(right >= PRECISION)
-    return max(0.5, float(scores[order[good[-1]]])) if len(good) else 1.1
+    return max(0.5, float(scores[order[good[-1]]] if len(good) else scores[truth == 1].max()))
 
 
 def train_personal_data(docs: DataFrame, limit: int = TRAINING_DOCUMENTS) -> PersonalDataModel:
