@@ -2,9 +2,9 @@
 
 Mail addresses, network addresses, card numbers and international phone numbers
 are found by their formats alone and always reported. Generators then propose
-further spans that may overlap: number groups that read like a phone number
-without country code, written-out mail addresses, and strings that look like
-credentials. Boosted trees score each proposal by its format and context, and
+further spans that may overlap: number groups and digit runs that read like a
+phone number without country code, written-out mail addresses, strings that look
+like credentials, and whatever is assigned to a name like "password". Boosted trees score each proposal by its format and context, and
 those above a threshold calibrated for precision are reported too, where they
 overlap nothing already found.
 
@@ -95,14 +95,46 @@ def _place(span: Span) -> tuple[int, int, int]:
 
 # Generators: generous on purpose, and free to overlap.
 _NUMBER_GROUPS = re.compile(r"(?<![0-9])(?=(\(?[0-9]{2,4}\)?(?:[\x20./-]{1,2}[0-9]{2,5}){1,4})(?![0-9]))")
+_DIGIT_RUN = re.compile(r"(?<![0-9])[0-9]{9,15}(?![0-9])")
 _LONG_NUMBER = re.compile(r"(?<![0-9])[0-9]{12,19}(?![0-9])")
 _WRITTEN_MAIL = re.compile(r"[\[(]\x20?at\x20?[\])]", re.IGNORECASE)
 _WRITTEN_NAME = re.compile(r"[A-Za-z0-9._%+-]{1,64}\x20?\Z")
 _WRITTEN_HOST = re.compile(r"\x20?[A-Za-z0-9-]+(?:\x20?(?:\.|[\[(]\x20?dot\x20?[\])])\x20?[A-Za-z0-9-]+)+", re.IGNORECASE)
+# The same without brackets; possessive, so that each word is looked at once.
+_SPELLED_MAIL = re.compile(
+    r"(?<![A-Za-z0-9._%+-])(?:[A-Za-z0-9._%+-]++\x20dot\x20){0,3}[A-Za-z0-9._%+-]++\x20at\x20"
+    r"([A-Za-z0-9-]++)(?:(?:\.|\x20dot\x20)([A-Za-z0-9-]++))+",
+    re.IGNORECASE,
+)
+_SPELLED_DOT = re.compile(r"\x20dot\x20", re.IGNORECASE)
 _CREDENTIAL = re.compile(r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]{0,40}[0-9])[A-Za-z0-9_/+-]{12,}+")
 # Formats that are credentials beyond doubt: cloud access keys, and values assigned to a telling name.
 _KNOWN_CREDENTIAL = re.compile(r"AKIA[0-9A-Z]{16}\Z|gh[pousr]_[A-Za-z0-9]{36}\Z")
-_TELLING_NAME = re.compile(r"(?:password|passwd|secret|token|key)\w{0,12}\s?[=:]\s?[\"']?\Z", re.IGNORECASE)
+_NAMES = ("password", "passwd", "secret", "token", "key")
+_NAMED = rf"(?:{'|'.join(_NAMES)})\w{{0,12}}[\"']?\s?[=:]\s?"
+_TELLING_NAME = re.compile(_NAMED + r"[\"']?\Z", re.IGNORECASE)
+_PASSWORD_NAME = re.compile(r"passw(?:or)?d\w{0,12}[\"']?\s?[=:]\s?[\"']?\Z", re.IGNORECASE)
+# What is assigned to such a name: all between quotes, or else up to a space, without the sentence's punctuation.
+_NAMED_VALUE = re.compile(
+    _NAMED + r"""(?:"([^"\n]++)"|'([^'\n]++)'|["']?([^\s"']++))""", re.IGNORECASE
+)
+# Words before a digit run that tell a phone number, and those that tell some other number.
+_PHONE_WORD = re.compile(
+    r"\b(?:phone|tele(?:phone|fon)|tel|mobile|cell|fax|call|dial|text|sms|whatsapp|ring|reach|contact)\w{0,4}\b\W{0,3}(?:\w{1,8}\W{1,3}){0,3}\Z",
+    re.IGNORECASE,
+)
+_OTHER_WORD = re.compile(
+    r"(?:\b(?:order|id|isbn|issn|invoice|serial|number|no|nr|code|item|part|version|ref|account|case|ticket|time|timestamp)\b\W{0,3}|[#$€£=_/.,-])\Z",
+    re.IGNORECASE,
+)
+# Ten digits, perhaps after a 1, whose area and exchange codes may be dialled in North America.
+_DIALLED = re.compile(r"1?[2-9][0-9]{2}[2-9][0-9]{6}\Z")
+# Last parts of host names that are no common words.
+_HOST_ENDINGS = frozenset(
+    "com org net edu gov mil int info biz io ai app dev co uk us ca au de fr es nl ch eu ru cn jp kr br mx se dk fi pl pt cz "
+    "ie nz za example test".split()
+)
+_ARTICLES = frozenset("a an the this that each every one".split())
 _CONTEXT = 32
 
 
@@ -111,13 +143,44 @@ def proposals(text: str) -> list[Span]:
     out: list[Span] = []
     if _DIGIT.search(text):
         out += [("contact", *m.span(1)) for m in _NUMBER_GROUPS.finditer(text)]
+        out += [("contact", *m.span()) for m in _DIGIT_RUN.finditer(text)]
         out += [("secret", *m.span()) for pattern in (_CREDENTIAL, _LONG_NUMBER) for m in pattern.finditer(text)]
     for m in _WRITTEN_MAIL.finditer(text):
         before = max(0, m.start() - 66)
         name, host = _WRITTEN_NAME.search(text[before : m.start()]), _WRITTEN_HOST.match(text, m.end())
         if name and host:
             out.append(("contact", before + name.start(), host.end()))
-    return out
+    lowered = text.lower()  # plain searches spare most texts the slower patterns
+    if " dot " in lowered:
+        out += [("contact", *m.span()) for m in _SPELLED_MAIL.finditer(text) if _SPELLED_DOT.search(m[0], m.start(1) - m.start() - 1)]
+    for m in _NAMED_VALUE.finditer(text) if any(name in lowered for name in _NAMES) else ():
+        start, end = m.span(m.lastindex)
+        if m.lastindex == 3:
+            end = start + len(m[3].rstrip(".,;:!?)]}>")) or end
+        out.append(("secret", start, end))
+    return list(dict.fromkeys(out))
+
+
+def _is_dialled(found: str, before: str) -> bool:
+    """Whether a run of digits reads like a phone number, by the words before it or else by its own form."""
+    if not _DIGIT_RUN.fullmatch(found):
+        return False
+    return bool(_PHONE_WORD.search(before) or _DIALLED.match(found) and not _OTHER_WORD.search(before))
+
+
+def _is_spelled_mail(found: str) -> bool:
+    """Whether words around "at" and "dot" read like a mail address."""
+    m = _SPELLED_MAIL.fullmatch(found)
+    return bool(m) and m[2].lower() in _HOST_ENDINGS and m[1].lower() not in _ARTICLES
+
+
+def _is_assigned(found: str, before: str) -> bool:
+    """Whether a telling name stands before a value that can be a credential: any password, or what is no plain word or number."""
+    name = _TELLING_NAME.search(before)
+    if not name or _PASSWORD_NAME.search(before):
+        return bool(name)
+    mixed = any(c.isdigit() for c in found) and (len(found) >= 12 or len(found) >= 6 and any(c.isalpha() for c in found))
+    return mixed or len(found) >= 12 and "=" in name[0] and " " not in found
 
 
 def features(text: str, span: Span) -> list[float]:
@@ -135,7 +198,8 @@ def features(text: str, span: Span) -> list[float]:
         found.count("."), found.count("-"), found.count("/"), float("(" in found), float("at" in found.lower()),
         float(before.rstrip("\"' ")[-1:] in ("=", ":")), float(before[-1:].isalnum()), float(after[:1] in ("%", ",", "/")),
         float(bool(_TELLING_NAME.search(before))), float(digits == length and passes_luhn(found)),
-        float(bool(_KNOWN_CREDENTIAL.match(found))),
+        float(bool(_KNOWN_CREDENTIAL.match(found))), float(kind == "secret" and _is_assigned(found, before)),
+        float(kind == "contact" and (_is_dialled(found, before) or _is_spelled_mail(found))),
     ]
 
 
@@ -190,6 +254,12 @@ def _decoys(random: np.random.Generator, count: int) -> list[str]:
         lambda: f"chapter-{n(1, 99)}-of-the-book",
         lambda: f"covid-19-related-{n(1, 99)}",
         lambda: f"{n(10**11, 10**15)}",
+        lambda: f"order {n(10**8, 10**11)}",
+        lambda: f"time {n(10**9, 2 * 10**9)}",
+        lambda: f"key: {n(1, 99)}",
+        lambda: f"(key={'abcdefghijkl'[: n(1, 11)]})",
+        lambda: f"key: {'abcdefghijkl'[: n(1, 12)]}",
+        lambda: "look at polka dot dresses",
     ]
     return [f"the {makers[k % len(makers)]()} of" for k in range(count)]
 
@@ -212,6 +282,8 @@ def _credentials(random: np.random.Generator, count: int) -> list[tuple[str, str
         ("set api_key={} there", lambda: signs(mixed, 23) + "7"),
         ("my password: {} and", lambda: signs(mixed, 13) + "7"),
         ("pay with {} now", card),
+        ("password={} of", lambda: signs(string.ascii_lowercase, int(random.integers(4, 12)))),
+        ("the password: {} of", lambda: signs(string.ascii_lowercase, 6) + signs(string.digits, 1)),
     ]
     made = [(around, make()) for around, make in (makers[k % len(makers)] for k in range(count))]
     return [(around.format(value), value) for around, value in made]
@@ -238,10 +310,13 @@ def training_rows(text: str) -> tuple[list[list[float]], list[int]]:
         inside = phone_starts.get(end, end) <= start
         if any(phones[start:end]) and not inside:
             continue
-        known = _KNOWN_CREDENTIAL.match(text[start:end]) or _TELLING_NAME.search(text[max(0, start - _CONTEXT) : start])
-        written = kind == "contact" and "at" in text[start:end].lower()
+        found, before = text[start:end], text[max(0, start - _CONTEXT) : start]
+        if kind == "secret":
+            right = card or _KNOWN_CREDENTIAL.match(found) or _is_assigned(found, before)
+        else:
+            right = _WRITTEN_MAIL.search(found) or _is_spelled_mail(found) or _is_dialled(found, before)
         rows.append(features(text, span))
-        labels.append(int(bool(inside or card or written or (kind == "secret" and known))))
+        labels.append(int(bool(inside or right)))
     return rows, labels
 
 
@@ -252,10 +327,13 @@ def fit_personal_data(rows: list[list[float]], labels: list[int]) -> PersonalDat
         made = [row for row, label in zip(*training_rows(decoy), strict=True) if not label]  # some pass for card numbers
         rows, labels = rows + made, labels + [0] * len(made)
     # Made-up contacts, so that their formats are known however rare they are in the sample.
-    for k in range(200):
+    for k in range(420):
         a, b, c = (int(random.integers(*r)) for r in ((100, 999), (100, 999), (1000, 9999)))
-        text = [f"call ({a}) {b}-{c} now", f"call {a}-{b}-{c} now", f"ask ann{a} [at] mail{b} [dot] example"][k % 3]
-        spans = [s for s in proposals(text) if s[2] - s[1] >= 12]
+        text = [
+            f"call ({a}) {b}-{c} now", f"call {a}-{b}-{c} now", f"ask ann{a} [at] mail{b} [dot] example",
+            f"call {a}{b}{c} now", f"call {a}{b}{c % 1000:03d} now", f"is 555{200 + b % 800}{c} now", f"ask ann{a} at mail{b} dot com",
+        ][k % 7]
+        spans = [s for s in proposals(text) if s[0] == "contact" and s[2] - s[1] >= 9 and s[1] <= text.find(" ", 4) + 1]
         rows, labels = rows + [features(text, s) for s in spans], labels + [1] * len(spans)
     for text, value in _credentials(random, 300):
         spans = [s for s in proposals(text) if text[s[1] : s[2]] == value]
