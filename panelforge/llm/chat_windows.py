@@ -1,8 +1,9 @@
 """Chat formatting: conversations as training windows of whole turns within a token budget.
 
-Running sums of the turns' token counts cut a conversation into spans of whole
-turns. Each window repeats the system turn and as many of the turns before its
-span as the history budget allows. Only the assistant texts of a window's own
+Turns are counted as they are written, by the tokenizer of the model to train.
+Running sums of these counts cut a conversation into spans of whole turns. Each
+window repeats the system turn and as many of the turns before its span as the
+history budget and the room left beside the span allow. Only the assistant texts of a window's own
 span are learned from, so every one of them counts exactly once.
 
 A turn is written as ``### role: text</turn>`` and a line break. Backslashes,
@@ -14,10 +15,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelforge.llm.tables import stored
+from panelforge.llm.token_counts import count_tokens
+
 WINDOW_TOKENS = 1024
 HISTORY_TOKENS = 256
-# Bytes of text that count as one token when turns are measured.
-BYTES_PER_TOKEN = 4
 
 TURN_END = "</turn>\n"
 # What is escaped, and how; the backslash first.
@@ -36,6 +38,23 @@ def unescape(text: Column) -> Column:
     return text
 
 
+def _mark(role: Column) -> Column:
+    return F.concat(F.lit("### "), escape(role, role=True), F.lit(": "))
+
+
+def count_turns(conversations: DataFrame, tokenizer_file: str) -> DataFrame:
+    """``conv_id``, ``turn``, ``role`` and ``text`` with ``tokens``, the exact count of the turn as it is written.
+
+    Turns end in a line break and begin with ``#``, which byte-level tokenizers
+    never join, so the tokens of a window's text are the sum of its turns'.
+    """
+    columns = ["conv_id", "turn", "role", "text"]
+    role, text = (F.coalesce(c, F.lit("")) for c in ("role", "text"))
+    written = conversations.select(*columns, F.concat(_mark(role), escape(text), F.lit(TURN_END)).alias("written"))
+    counted = count_tokens(written, tokenizer_file, columns, "written")
+    return stored(counted.select("document.*", F.col("n_tokens").alias("tokens")), "turn-tokens")
+
+
 def _segments(turns: Column, fresh: bool) -> Column:
     """A turn's mark, text and end, each with whether it is learned from and whether it appears here first."""
 
@@ -44,7 +63,7 @@ def _segments(turns: Column, fresh: bool) -> Column:
 
     no = F.lit(False)
     return F.flatten(F.transform(turns, lambda t: F.array(
-        segment(F.concat(F.lit("### "), escape(t["role"], role=True), F.lit(": ")), no),
+        segment(_mark(t["role"]), no),
         segment(escape(t["text"]), (t["role"] == "assistant") & F.lit(fresh)),
         segment(F.lit(TURN_END), no),
     )))
@@ -53,15 +72,16 @@ def _segments(turns: Column, fresh: bool) -> Column:
 def chat_windows(
     conversations: DataFrame, window_tokens: int = WINDOW_TOKENS, history_tokens: int = HISTORY_TOKENS
 ) -> DataFrame:
-    """Format conversations, given by ``conv_id``, ``turn``, ``role`` and ``text``.
+    """Format conversations, given by ``conv_id``, ``turn``, ``role``, ``text`` and ``tokens`` (see ``count_turns``).
 
     Returns a row for each window: ``conv_id``, ``window`` (from 0) and
     ``segments``, an array of text, ``learn`` (under the loss mask) and
     ``fresh`` (not repeated from an earlier window); the window's text is that
     of all segments in a row. Null roles and texts count as empty, a null turn
     comes first, and turns with the same number follow in the order of role and
-    text. A turn beyond the budget has a window of its own. An empty table
-    gives no windows.
+    text. No window has more than ``window_tokens`` tokens, but for a single turn
+    that is longer; it has a window of its own, with nothing repeated. An empty
+    table gives no windows.
     """
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     measured = conversations.select(
@@ -69,14 +89,16 @@ def chat_windows(
         "turn",
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
-    ).withColumn("tokens", F.ceil(F.octet_length("text") / BYTES_PER_TOKEN) + 4)
+        F.col("tokens").cast("bigint").alias("tokens"),
+    )
     turns = (
         measured.withColumn("place", F.row_number().over(order))
         .withColumn("until", F.sum("tokens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy("conv_id")
         .agg(F.sort_array(F.collect_list(F.struct("place", "until", "tokens", "role", "text"))).alias("turns"))
         .withColumn("system", F.filter("turns", lambda t: (t["place"] == 1) & (t["role"] == "system")))
-        .withColumn("fixed", F.coalesce(F.get("system", F.lit(0))["tokens"], F.lit(0)) + history_tokens)
+        .withColumn("system_tokens", F.coalesce(F.get("system", F.lit(0))["tokens"], F.lit(0)))
+        .withColumn("fixed", F.col("system_tokens") + history_tokens)
     )
     # Running sums at which windows begin: a turn opens one when it ends too far from where the last began.
     begins = F.aggregate(
@@ -92,10 +114,15 @@ def chat_windows(
     end = F.get("begins", F.col("window") + 1)
     started = F.filter("turns", lambda t: t["until"] - t["tokens"] >= F.col("begin"))
     own = F.filter(started, lambda t: end.isNull() | (t["until"] <= end))
+    # A long span leaves less room for what is repeated: first the system turn, then the latest turns.
+    room = F.lit(window_tokens) - (F.coalesce(end, F.element_at("turns", -1)["until"]) - F.col("begin"))
+    fits = F.col("system_tokens") <= room
+    allowed = F.least(F.lit(history_tokens), room - F.when(fits, F.col("system_tokens")).otherwise(0))
     history = F.filter("turns", lambda t: (t["until"] <= F.col("begin"))
-                       & (F.col("begin") - t["until"] + t["tokens"] <= history_tokens)
+                       & (F.col("begin") - t["until"] + t["tokens"] <= allowed)
                        & ~((t["place"] == 1) & (t["role"] == "system")))
-    repeated = F.when(F.col("window") > 0, F.concat("system", history)).otherwise(F.slice("turns", 1, 0))
+    none = F.slice("turns", 1, 0)
+    repeated = F.when(F.col("window") > 0, F.concat(F.when(fits, F.col("system")).otherwise(none), history)).otherwise(none)
     return spans.select(
         "conv_id", "window", F.concat(_segments(repeated, False), _segments(own, True)).alias("segments")
     )

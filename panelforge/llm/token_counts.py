@@ -44,7 +44,8 @@ class TokenCounter:
 
     def _count_chunks(self, chunks: list[str]) -> list[list[int]]:
         """One list for each chunk, with its number of tokens as the only element."""
-        split, normalize = self._tokenizer.pre_tokenizer.pre_tokenize_str, self._tokenizer.normalizer.normalize_str
+        split, normalizer = self._tokenizer.pre_tokenizer.pre_tokenize_str, self._tokenizer.normalizer
+        normalize = normalizer.normalize_str if normalizer else str
         merge, whole, out = self._tokenizer.model.tokenize, self._whole, []
         for chunk in chunks:
             if "<|" in chunk:  # special tokens are the library's own matter
