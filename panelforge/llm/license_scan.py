@@ -2,7 +2,7 @@
 
 A template is a licence's wording with two kinds of markup: ``[[optional text]]``
 may be missing, and ``{{up to N words}}`` stands for any words, at most N of
-them. A text carries the licence where its words run through the template with
+them. ``||`` parts wordings of which any will do. A text carries the licence where its words run through the template with
 all mandatory wording matched exactly; case, punctuation and line breaks don't
 matter. Beside templates, phrases that name a licence are found where their
 words stand in a row.
@@ -30,21 +30,61 @@ PHRASES = {
     "mit license": "mit",
 }
 
-# Notices and licence openings, and the label of a text that carries them.
+_MIT_OPENING = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+    "documentation files (the {{up to 3 words}}), to deal in the {{up to 3 words}} without restriction"
+)
+_BSD_OPENING = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met"
+)
+_BSD_CONDITIONS = (
+    "[[1]] [[a]] Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+    "following disclaimer. [[2]] [[b]] Redistributions in binary form must reproduce the above copyright notice, this list of "
+    "conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."
+)
+_BSD_NAMES = (
+    "[[3]] [[c]] Neither the name of {{up to 12 words}} nor the names of {{up to 4 words}} may be used to endorse or promote "
+    "products derived from this software without specific prior written permission."
+)
+_BSD_DISCLAIMER = (
+    "This software is provided by {{up to 12 words}} as is and any express or implied warranties, including, but not "
+    "limited to, the implied warranties of merchantability and fitness for a particular purpose are disclaimed. In no event "
+    "shall {{up to 12 words}} be liable for any direct, indirect, incidental, special, exemplary, or consequential damages "
+    "(including, but not limited to, procurement of substitute goods or services; loss of use, data, or profits; or business "
+    "interruption) however caused and on any theory of liability, whether in contract, strict liability, or tort (including "
+    "negligence or otherwise) arising in any way out of the use of this software, even if advised of the possibility of such "
+    "damage"
+)
+_GPL_NOTICE = (
+    "under the terms of the GNU General Public License [[as published by the Free Software Foundation]] [[either]] version"
+)
+
+# Notices and whole licences, and the label of a text that carries them. A text that opens like a licence has the
+# opening's label, and the licence's own only if all of its wording follows.
 TEMPLATES = {
     "apache-2.0": "Licensed under the Apache License, Version 2.0",
     "gpl-3.0": "[[This {{up to 4 words}} is]] licensed under the GNU General Public License, [[as published by the "
-    "Free Software Foundation, either]] version 3",
+    "Free Software Foundation, either]] version 3 || " + _GPL_NOTICE + " 3",
     "gpl-2.0": "[[This {{up to 4 words}} is]] licensed under the GNU General Public License, [[as published by the "
-    "Free Software Foundation, either]] version 2",
-    "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-    "associated documentation files (the {{up to 3 words}}), to deal in the {{up to 3 words}} without restriction",
+    "Free Software Foundation, either]] version 2 || " + _GPL_NOTICE + " 2",
+    "mit": _MIT_OPENING + ", including without limitation the rights to use, copy, modify, merge, publish, distribute, "
+    "sublicense, and/or sell copies of the {{up to 3 words}}, and to permit persons to whom the {{up to 3 words}} is furnished "
+    "to do so, subject to the following conditions: The above copyright notice and this permission notice [[(including the "
+    "next paragraph)]] shall be included in all copies or substantial portions of the {{up to 3 words}}. The {{up to 3 words}} "
+    "is provided as is, without warranty of any kind, express or implied, including but not limited to the warranties of "
+    "merchantability, fitness for a particular purpose and [[noninfringement]] [[non-infringement]]. In no event shall "
+    "{{up to 12 words}} be liable for any claim, damages or other liability, whether in an action of contract, tort or "
+    "otherwise, arising from, out of or in connection with the {{up to 3 words}} or the use or other dealings in the "
+    "{{up to 3 words}}",
+    "mit-opening": _MIT_OPENING,
     "mit-notice": "[[{{up to 4 words}} is]] released under the [[terms of the]] MIT License",
     "cc-by-4.0": "Licensed under [[a]] CC BY 4.0",
     "cc-by-sa-4.0": "Licensed under [[a]] CC BY-SA 4.0",
     "cc-by-nc-4.0": "Licensed under [[a]] CC BY-NC 4.0",
-    "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-    "that the following conditions are met",
+    "bsd-2-clause": f"{_BSD_OPENING} {_BSD_CONDITIONS} {_BSD_DISCLAIMER}",
+    "bsd-3-clause": f"{_BSD_OPENING} {_BSD_CONDITIONS} {_BSD_NAMES} {_BSD_DISCLAIMER}",
+    "bsd-opening": _BSD_OPENING,
 }
 
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -147,7 +187,7 @@ class LicenseScanner:
 
     def __init__(self, phrases: dict[str, str], templates: dict[str, str]):
         self._phrases = [(word_hashes_of(p.split()), label) for p, label in phrases.items()]
-        self._templates = [(compile_template(t), label) for label, t in templates.items()]
+        self._templates = [(compile_template(t), label) for label, any_of in templates.items() for t in any_of.split("||")]
         # Texts without any of these words need no closer look; each template is entered at one of its first words.
         self._entries = [(t.first_words(), t, label) for t, label in self._templates]
         self._starts = np.array(sorted({w for first, _, _ in self._entries for w in first}), dtype=np.uint64)
