@@ -3,9 +3,10 @@
 Splitters sampled from the texts cut their sorted order into ranges of similar
 size. Each range is sorted on its own (Spark spills what does not fit), which
 puts equal texts side by side; comparing neighbours finds the runs of equal
-texts. Splitters contain the row's identifier too, so a text that fills many
-ranges is spread over them like any other rows; its runs are joined afterwards,
-and there can be no more of those than there are splitters.
+texts. Texts are ordered by their beginning, then by a hash of the whole text,
+then by identifier: a text that fills many ranges is spread over them like any
+other rows, and each splitter separates copies of one text only, however many
+texts begin alike. The separated runs are joined afterwards.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from panelforge.llm.tables import read_table, stored
 
-# Code points of a text that a splitter keeps; texts that agree on these are told apart by identifier.
+# Code points of a text that a splitter keeps; texts that agree on these are told apart by their hash.
 SPLITTER_CHARS = 64
 # Sampled rows for each range: enough that ranges differ little in size.
 SAMPLES_PER_RANGE = 50
@@ -50,6 +51,23 @@ def _range_of(key: Column, splitters: Column, count: int) -> Column:
     )
 
 
+def in_ranges(rows: DataFrame, text: Column, ranges: int) -> DataFrame:
+    """Add ``range`` to rows with an ``id``; fewer texts than there are ranges have copies in more than one."""
+    key = F.struct(
+        lower_ascii(F.substring(text, 1, SPLITTER_CHARS)).alias("head"), F.xxhash64(lower_ascii(text)).alias("hash"), F.col("id")
+    )
+    found = _splitters(rows.select(key.alias("key")), ranges)
+    if not found:
+        return rows.withColumn("range", F.lit(0))
+    id_type = rows.schema["id"].dataType.simpleString()
+    literal = F.array(*[
+        F.struct(F.lit(s["head"]).alias("head"), F.lit(s["hash"]).cast("bigint").alias("hash"), F.lit(s["id"]).cast(id_type).alias("id"))
+        for s in found
+    ])
+    # Within an array the key is computed once, not again for each step of the search.
+    return rows.withColumn("range", F.transform(F.array(key), lambda k: _range_of(k, literal, len(found)))[0])
+
+
 def equal_texts(
     docs: DataFrame,
     carry: list[str],
@@ -78,16 +96,7 @@ def equal_texts(
     )
     carried = F.col(f"document.`{text_column}`").cast("string")
     text = F.coalesce(carried if text_column in carry else F.col("raw"), F.lit(""))
-    key = F.struct(lower_ascii(F.substring(text, 1, SPLITTER_CHARS)).alias("head"), F.col("id"))
-    found = _splitters(rows.select(key.alias("key")), ranges)
-    if found:
-        id_type = rows.schema["id"].dataType.simpleString()
-        literal = F.array(
-            *[F.struct(F.lit(s["head"]).alias("head"), F.lit(s["id"]).cast(id_type).alias("id")) for s in found]
-        )
-        rows = rows.withColumn("range", _range_of(key, literal, len(found)))
-    else:
-        rows = rows.withColumn("range", F.lit(0))
+    rows = in_ranges(rows, text, ranges)
 
     # One exchange, by range; within it the sort leaves equal texts adjacent and each run in keeping order.
     run = Window.partitionBy("range", "text")
@@ -102,7 +111,7 @@ def equal_texts(
                 F.sha2(F.col("text").cast("binary"), 256).alias("text_sha256")),
         "equal-texts",
     )
-    # Runs of one text that splitters separate: fewer than there are splitters, so broadcasting them is safe.
+    # One row for each text that splitters separate: no more than there are splitters, so broadcasting them is safe.
     best = F.min_by if keep == "smallest" else F.max_by
     split = (
         runs.filter("place = 1")
