@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelforge.config import Candidate
+from panelforge.session import work_root
 
 GRID_SCHEMA = T.StructType(
     [
@@ -108,3 +109,23 @@ def top_k_per_group(df: DataFrame, group: list[str], order: list[F.Column], k: i
     """
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w).cast("int")).where(F.col(rank_col) <= F.lit(k))
+
+
+def with_position(rows: DataFrame, order: list[str | Column], name: str = "position") -> DataFrame:
+    """``rows`` with their 0-based place in the order of the whole table; ties follow in any order.
+
+    Rows are dealt out by ranges of the order and sorted within each, so no
+    task sees the whole table. They are checkpointed, because drawing the
+    ranges a second time could give others; one number per range then shifts
+    the places within it.
+    """
+    work_root(rows.sparkSession)
+    sorted_rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    # The id counts the rows of a partition in its lower 33 bits; the partition stands above them.
+    numbered = sorted_rows.withColumn("_id", F.monotonically_increasing_id()).checkpoint()
+    numbered = numbered.withColumn("_range", F.shiftright("_id", 33))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
+    sizes = numbered.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    place = F.col("_offset") + F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
+    return numbered.join(F.broadcast(offsets), "_range").select(*rows.columns, place.alias(name))
