@@ -60,10 +60,11 @@ def octaves(n_words: int) -> Iterator[int]:
 
 
 def repeating_blocks(words: np.ndarray, octave: int) -> np.ndarray:
-    """Starts of the aligned blocks of ``octave`` words that are found again one period of the octave later.
+    """Starts of the aligned blocks of ``octave`` words that seem to stand again one period of the octave later.
 
     Every run of the octave holds such a block whole, because without its last
-    period it is still at least twice as long as the block.
+    period it is still at least twice as long as the block. A few words spread
+    over the block are compared, so the work is linear however much repeats.
     """
     periods = np.arange(1 if octave == FIRST_OCTAVE else octave, 2 * octave)
     starts = np.arange(0, len(words) - octave, octave)
@@ -71,7 +72,7 @@ def repeating_blocks(words: np.ndarray, octave: int) -> np.ndarray:
     for k in range(0, len(starts), max(1, PAIRS_AT_ONCE // len(periods))):
         some = starts[k : k + max(1, PAIRS_AT_ONCE // len(periods))]
         start, later = np.repeat(some, len(periods)), (some[:, None] + periods).ravel()
-        for offset in range(octave):
+        for offset in range(0, octave, octave // FIRST_OCTAVE):
             inside = later + offset < len(words)
             start, later = start[inside], later[inside]
             same = words[start + offset] == words[later + offset]
