@@ -82,6 +82,8 @@ class PanelSpec:
     # Trade dates to take, from the first and before the second; None leaves that end open.
     first_date: dt.date | None = None
     end_date: dt.date | None = None
+    # Take only rows that had arrived before this time; None takes all.
+    known_before: dt.datetime | None = None
 
     @property
     def macro_columns(self) -> list[str]:

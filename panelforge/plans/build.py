@@ -45,7 +45,7 @@ from panelforge.sources.quotes import (
     valid_quotes,
 )
 from panelforge.sources.sinks import read_back, write_table
-from panelforge.sources.tables import Tables
+from panelforge.sources.tables import Tables, arrived_before
 
 DAILY_SCHEMA = T.StructType(
     [
@@ -94,11 +94,13 @@ def panel_build_with_rejects(
     """
     t = Tables(spark, tables_dir)
     instruments = in_universe(t.instruments, spec.sectors)
-    classified = classify_quotes(in_dates(t.price_quotes, spec.first_date, spec.end_date), t.instruments)
+    quotes = arrived_before(t.price_quotes, "loaded_at", spec.known_before)
+    observations = arrived_before(t.macro_observations, "published_at", spec.known_before)
+    classified = classify_quotes(in_dates(quotes, spec.first_date, spec.end_date), t.instruments)
     valid = valid_quotes(classified)
     if spec.sectors is not None:
         valid = valid.join(instruments.select("ticker"), "ticker", "left_semi")
-    series, macro_rej = macro_ingest(t.macro_observations)
+    series, macro_rej = macro_ingest(observations)
     closes = closes_of(month_close_winners(valid))
     build = PanelBuild(daily_prices(valid), instruments, series, spec, month_close=closes)
     return build, quote_rejects(classified), macro_rej
@@ -276,14 +278,19 @@ def feature_list_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return panel_build(spark, tables_dir).features()
 
 
+def store_panel(build: PanelBuild, folder: str) -> DataFrame:
+    """Store a build's clean panel and its feature list, return the panel."""
+    write_table(build.clean_panel, f"{folder}/panel")
+    write_table(build.features(), f"{folder}/feature_list")
+    return read_back(build.spark, f"{folder}/panel", panel_schema(build.spec))
+
+
 def build_panel_to(spark: SparkSession, tables_dir: str, folder: str, spec: PanelSpec = PanelSpec()) -> DataFrame:
     """Validate and quarantine inputs, store the clean panel and its feature list, return the panel."""
     build, quote_rej, macro_rej = panel_build_with_rejects(spark, tables_dir, spec)
     write_table(quote_rej, f"{folder}/quote_rejects")
     write_table(macro_rej, f"{folder}/macro_rejects")
-    write_table(build.clean_panel, f"{folder}/panel")
-    write_table(build.features(), f"{folder}/feature_list")
-    return read_back(spark, f"{folder}/panel", panel_schema(spec))
+    return store_panel(build, folder)
 
 
 def feature_panel_build_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -84,9 +84,11 @@ class PanelBuild:
         series_values: DataFrame,
         spec: PanelSpec = PanelSpec(),
         month_close: DataFrame | None = None,
+        span: tuple[dt.date, dt.date] | None = None,
     ):
         """``month_close`` (ticker, month_end, close, last_trade_date), when given, replaces
-        the month-end resampling of ``daily``; incremental refreshes keep it stored."""
+        the month-end resampling of ``daily``; incremental refreshes keep it stored.
+        ``span``, the first and last month end of the calendar, defaults to that of the closes."""
         if daily is None and month_close is None:
             raise ValueError("give daily prices or month-end closes")
         self.daily = daily
@@ -94,6 +96,7 @@ class PanelBuild:
         self.series_values = series_values
         self.spec = spec
         self._month_close = month_close
+        self._span = span
 
     @property
     def spark(self) -> SparkSession:
@@ -119,7 +122,7 @@ class PanelBuild:
 
     @cached_property
     def span(self) -> tuple[dt.date | None, dt.date | None]:
-        return month_span(self.month_close)
+        return self._span or month_span(self.month_close)
 
     @property
     def n_months(self) -> int:
@@ -197,6 +200,14 @@ class PanelBuild:
         macro = bounded_broadcast(self.macro_monthly, MAX_MONTHS)
         return self.with_benchmark.join(macro, "month_end", "left")
 
+    @cached_property
+    def with_changes(self) -> DataFrame:
+        """Entity rows with each economic value's difference to the month before."""
+        df = self.with_macro
+        for c in self.spec.level_columns:
+            df = df.withColumn(f"{c}_change_1m", grouped_diff(c))
+        return df
+
     # -- assembly -------------------------------------------------------------
 
     @cached_property
@@ -208,10 +219,7 @@ class PanelBuild:
     def full_panel(self) -> DataFrame:
         """Every entity-month with all panel columns, before complete cases."""
         e, b = self.spec.entity_prefix, self.spec.benchmark_prefix
-        df = self.with_macro
-        for c in self.spec.level_columns:
-            df = df.withColumn(f"{c}_change_1m", grouped_diff(c))
-        df = df.withColumn("target", outperform_label("next_" + e + "ret", "next_" + b + "ret"))
+        df = self.with_changes.withColumn("target", outperform_label("next_" + e + "ret", "next_" + b + "ret"))
         df = df.join(self.levels.select("ticker", "level_index"), "ticker", "left")
         return df.select(*panel_columns(self.spec))
 

@@ -7,7 +7,10 @@ push filters into the scan.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PRICE_QUOTES_SCHEMA = T.StructType(
@@ -89,6 +92,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+def arrived_before(rows: DataFrame, time_column: str, time: dt.datetime | None) -> DataFrame:
+    """Rows that had arrived before ``time``, a filter that reaches the scan; None keeps all."""
+    return rows if time is None else rows.where(F.col(time_column) < F.lit(time))
+
+
 class Tables:
     """The raw inputs of one folder, scanned lazily by name."""
 
