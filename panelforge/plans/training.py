@@ -49,15 +49,20 @@ def _candidate_of(grid: tuple[Candidate, ...], run_id: int) -> Candidate:
     return next(c for c in grid if c.run_id == run_id)
 
 
+def stored_assembler(spark: SparkSession, run_folder: str, spec: PanelSpec = PanelSpec()) -> ML.FeatureAssembler:
+    """Makes model vectors for the instruments of a stored panel."""
+    features = spark.read.parquet(f"{run_folder}/panel_build/feature_list")
+    n_levels = features.where(F.col("feature_index") > len(dense_feature_names(spec))).count() + 1
+    return ML.FeatureAssembler(spark, n_levels)
+
+
 def assembled_splits(
     spark: SparkSession, run_folder: str, spec: PanelSpec = PanelSpec()
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Stored split rows as feature vectors, their training layout, and the feature list."""
     features = spark.read.parquet(f"{run_folder}/panel_build/feature_list")
-    n_dense = len(dense_feature_names(spec))
-    n_levels = features.where(F.col("feature_index") > n_dense).count() + 1
     rows = read_splits(spark, f"{run_folder}/model_splits/splits")
-    assembled = ML.FeatureAssembler(spark, n_levels).transform(rows)
+    assembled = stored_assembler(spark, run_folder, spec).transform(rows)
     train = ML.training_rows(assembled.where(F.col("split") == spec.splits[0][0]), spec.train_partitions).persist()
     return assembled, train, features
 
@@ -95,7 +100,7 @@ def prepared_run(spark: SparkSession, tables_dir: str) -> str:
 _PREPARED: dict[tuple[str, str, tuple], str] = {}
 
 
-def _file_state(spark: SparkSession, tables_dir: str) -> tuple:
+def file_state(spark: SparkSession, tables_dir: str) -> tuple:
     """Name, size and change time of every file of the tables the panel is built from."""
     jvm = spark.sparkContext._jvm
     found = []
@@ -109,7 +114,7 @@ def _file_state(spark: SparkSession, tables_dir: str) -> tuple:
 
 
 def _prepared(spark: SparkSession, tables_dir: str) -> str:
-    key = (spark.sparkContext.applicationId, tables_dir, _file_state(spark, tables_dir))
+    key = (spark.sparkContext.applicationId, tables_dir, file_state(spark, tables_dir))
     if key not in _PREPARED:
         _PREPARED[key] = prepared_run(spark, tables_dir)
     return _PREPARED[key]
