@@ -75,8 +75,8 @@ class PanelSpec:
     benchmark_prefix: str = "spy_"
     dummy_prefix: str = "ETF_"
     grid: tuple[Candidate, ...] = field(default=DEFAULT_GRID)
-    # Tasks that share the training rows. Raise it with the cluster; a seed gives the same model only for the same number.
-    train_partitions: int = 8
+    # Tasks that share the training rows; None derives them from the number of rows. A seed gives the same model only for the same number.
+    train_partitions: int | None = None
     # Sectors of the instruments to take, besides the benchmark; None takes every instrument.
     sectors: tuple[str, ...] | None = None
     # Trade dates to take, from the first and before the second; None leaves that end open.

@@ -26,6 +26,9 @@ from panelforge.operators.joins import bounded_broadcast
 
 FEATURES_COL = "_x"
 
+# Training rows that one task takes, unless the number of tasks is given.
+ROWS_PER_TASK = 20_000
+
 
 class FeatureAssembler:
     """Turns (features array, level_index) rows into MLlib feature vectors."""
@@ -68,13 +71,16 @@ def classifier(c: Candidate, seed: int = SEED) -> GBTClassifier:
     )
 
 
-def training_rows(assembled: DataFrame, partitions: int) -> DataFrame:
+def training_rows(assembled: DataFrame, partitions: int | None = None) -> DataFrame:
     """Training rows in a fixed layout, so a seed always gives the same model.
 
+    Without a number of ``partitions`` it follows from the number of rows.
     MLlib samples per partition; hash partitioning by key to a given count and
     sorting within partitions makes the row layout independent of how the
     input happened to be read.
     """
+    if partitions is None:
+        partitions = 1 + assembled.count() // ROWS_PER_TASK
     return (
         assembled.withColumn("_label", F.col("target").cast("double"))
         .repartition(partitions, "ticker", "month_end")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelforge.config import SPREAD_COLUMN, PanelSpec
+from panelforge.operators.price_quality import suspicious_prices
 from panelforge.operators.resample import closes_of, month_close_winners
 from panelforge.plans.panel import (
     PanelBuild,
@@ -134,6 +135,12 @@ def quote_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quote_ingest(t.price_quotes, t.instruments)[1]
 
 
+def suspicious_prices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily prices that stray far from the ten days before and after them."""
+    t = Tables(spark, tables_dir)
+    return suspicious_prices(quote_ingest(t.price_quotes, t.instruments)[0])
+
+
 PRICE_SCAN_SECTORS = ["Energy"]
 PRICE_SCAN_START = dt.date(2018, 1, 1)
 PRICE_SCAN_END = dt.date(2021, 1, 1)

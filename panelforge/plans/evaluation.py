@@ -7,7 +7,7 @@ per-(run, split) metrics, a tuning leaderboard and its winner.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -163,3 +163,52 @@ def report_sink_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         write_report(report, f"{folder}/metrics", [F.col("run_id"), dataset_order()])
     scored.unpersist()
     return read_back(spark, f"{folder}/metrics", METRICS_SCHEMA, fmt="csv")
+
+
+# -- monthly order -------------------------------------------------------------
+
+# Weights of the products of values 0 to 3 months apart in the variance of a mean of correlated months.
+LAG_WEIGHTS = (1.0, 1.5, 1.0, 0.5)
+
+
+def _average_rank(value: str, group: list[str]) -> F.Column:
+    """Rank within the group; tied values share the average of their ranks."""
+    ties = F.count(F.lit(1)).over(Window.partitionBy(*group, value))
+    return F.rank().over(Window.partitionBy(*group).orderBy(value)) + (ties - 1) / 2
+
+
+def score_rank_correlation(scored: DataFrame) -> DataFrame:
+    """How well scores order the instruments of each month by next month's return, and the mean over months.
+
+    ``scored`` has ``run_id``, ``month_end``, ``split``, ``prob_up`` and
+    ``next_ret``. A month in which either has a single value has no correlation.
+    """
+    month = ["run_id", "split", "month_end"]
+    ranks = scored.select(*month, "prob_up", "next_ret").select(
+        "*", _average_rank("prob_up", month).alias("p"), _average_rank("next_ret", month).alias("r")
+    )
+    varies = (F.min("p") < F.max("p")) & (F.min("r") < F.max("r"))
+    monthly = ranks.groupBy(*month).agg(F.count(F.lit(1)).alias("n"), F.when(varies, F.corr("p", "r")).alias("rank_corr"))
+    run = Window.partitionBy("run_id", "split")
+    dated = Window.partitionBy("run_id", "split", F.col("rank_corr").isNull()).orderBy("month_end")
+    d = F.col("rank_corr") - F.col("mean_corr")
+    monthly = monthly.withColumn("mean_corr", F.avg("rank_corr").over(run)).withColumn("_d", d)
+    products = sum(w * F.col("_d") * F.coalesce(F.lag("_d", k).over(dated), F.lit(0.0)) for k, w in enumerate(LAG_WEIGHTS))
+    m = F.count("rank_corr").over(run)
+    return monthly.withColumn("_products", products).select(
+        "run_id",
+        "month_end",
+        F.col("split").alias("dataset"),
+        "n",
+        "rank_corr",
+        "mean_corr",
+        F.when(m >= 2, F.sqrt(F.greatest(F.sum("_products").over(run), F.lit(0.0))) / m).alias("std_error"),
+    )
+
+
+def score_rank_correlation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank correlation of every saved run's scores with next month's returns; returns equal to 9 decimals tie."""
+    split_rows = split_rows_of(spark, tables_dir)
+    returns = split_rows.select("ticker", "month_end", F.round("next_etf_ret", 9).alias("next_ret"))
+    scored = pair_scores(Tables(spark, tables_dir).model_scores, split_rows)
+    return score_rank_correlation(scored.join(returns, ["ticker", "month_end"]))

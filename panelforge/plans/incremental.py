@@ -1,11 +1,11 @@
-"""Incremental maintenance of the daily price table, the series table and the panel.
+"""Incremental maintenance of the daily price table and the series table.
 
 An initial load takes every row that arrived before a cut-off time; later
 rows arrive in batches in time order and are merged by key into the stored
-tables. Each merged batch is recorded with its high-water time, so a restart
-skips what is already merged, and every merge is idempotent, so rerunning a
-batch leaves the tables unchanged. Invalid rows of each batch go to a
-quarantine partition of their own.
+tables. A batch's reach is written down before it is merged and again after, so
+a restart repeats an unfinished batch exactly and skips finished ones, and
+merging a batch twice leaves the tables unchanged. Invalid rows of each batch
+go to a quarantine partition of their own.
 """
 
 from __future__ import annotations
@@ -16,20 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelforge.config import PanelSpec
 from panelforge.functions import month_end
-from panelforge.operators.resample import closes_of
-from panelforge.plans.build import panel_schema
-from panelforge.plans.panel import PanelBuild, panel_columns
 from panelforge.session import new_run_folder
 from panelforge.sources.macro import macro_rejects, parse_observations
 from panelforge.sources.quotes import classify_quotes, quote_rejects, valid_quotes
 from panelforge.sources.tables import Tables
-from panelforge.streaming.state import BatchLog, path_exists, read_or_empty, upsert_partitions
+from panelforge.streaming.state import BatchLog, merge_batches, read_or_empty, upsert_partitions
 
 QUOTE_CUTOFF = dt.datetime(2025, 7, 1)
 MACRO_CUTOFF = dt.datetime(2025, 1, 1)
-PANEL_CUTOFF = dt.datetime(2025, 7, 1)
 
 QUOTE_WINNER = T.StructType(
     [
@@ -51,25 +46,6 @@ DAILY_STATE_SCHEMA = T.StructType(
     ]
 )
 
-CLOSE_WINNER = T.StructType(
-    [
-        T.StructField("trade_date", T.DateType()),
-        T.StructField("quote_ts", T.TimestampNTZType()),
-        T.StructField("loaded_at", T.TimestampNTZType()),
-        T.StructField("quote_id", T.LongType()),
-        T.StructField("adj_close", T.DoubleType()),
-    ]
-)
-
-CLOSE_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("ticker", T.StringType()),
-        T.StructField("month_end", T.DateType()),
-        T.StructField("w", CLOSE_WINNER),
-        T.StructField("month_year", T.IntegerType()),
-    ]
-)
-
 SERIES_WINNER = T.StructType(
     [
         T.StructField("published_at", T.TimestampNTZType()),
@@ -89,16 +65,15 @@ SERIES_STATE_SCHEMA = T.StructType(
 )
 
 
-def monthly_edges(start: dt.datetime, stop: dt.datetime | None) -> list[tuple[dt.datetime, dt.datetime]]:
-    """Half-open one-month windows from ``start`` until past ``stop``."""
-    if stop is None or stop < start:
-        return []
-    edges, lo = [], start
-    while lo <= stop:
-        hi = dt.datetime(lo.year + (lo.month // 12), lo.month % 12 + 1, 1)
-        edges.append((lo, hi))
-        lo = hi
-    return edges
+def quarantine(rejects: DataFrame, batch_id: int, path: str) -> None:
+    """Store a batch's invalid rows in a partition of their own, in place of an earlier try's."""
+    (
+        rejects.withColumn("batch_id", F.lit(batch_id))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id")
+        .parquet(path)
+    )
 
 
 # -- daily prices ---------------------------------------------------------------
@@ -138,68 +113,12 @@ def merge_daily(batch: int):
     return merge
 
 
-def month_close_updates(daily: DataFrame) -> DataFrame:
-    """A batch's daily winners reduced to one month-close candidate per (ticker, month).
-
-    The struct leads with the trading day, so its max is the winner of the
-    month's latest trading day: the close the month-end resampling gives.
-    """
-    w = F.struct(
-        "trade_date",
-        *[F.col(f"w.{f}").alias(f) for f in ("quote_ts", "loaded_at", "quote_id", "adj_close")],
-    )
-    return (
-        daily.groupBy("ticker", F.col("trade_month").alias("month_end"))
-        .agg(F.max(w).alias("w"))
-        .withColumn("month_year", F.year("month_end"))
-    )
-
-
-def merge_month_close(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The greater winner per (ticker, month) stays, so merging a batch twice changes nothing."""
-    key = ["ticker", "month_end", "month_year"]
-    j = old.alias("o").join(new.alias("n"), key, "full")
-    return j.select(*key, F.greatest(F.col("o.w"), F.col("n.w")).alias("w"))
-
-
-def read_month_close(spark: SparkSession, store: str) -> DataFrame:
-    """The stored month-end closes in the layout of the month-end resampling."""
-    return closes_of(read_or_empty(spark, f"{store}/month_close", CLOSE_STATE_SCHEMA))
-
-
-def merge_quote_batch(
-    spark: SparkSession,
-    store: str,
-    batch_id: int,
-    quotes: DataFrame,
-    instruments: DataFrame,
-    keep_month_close: bool = False,
-) -> None:
-    """Quarantine a batch's invalid quotes and upsert its valid ones into the daily table.
-
-    With ``keep_month_close`` the batch also folds into the stored month-end
-    closes, touching only the years of the months it carries.
-    """
+def merge_quote_batch(spark: SparkSession, store: str, batch_id: int, quotes: DataFrame, instruments: DataFrame) -> None:
+    """Quarantine a batch's invalid quotes and upsert its valid ones into the daily table."""
     classified = classify_quotes(quotes, instruments)
-    rejects = quote_rejects(classified).withColumn("batch_id", F.lit(batch_id))
-    (
-        rejects.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(f"{store}/quote_rejects")
-    )
-    updates = daily_updates(valid_quotes(classified)).persist()
+    quarantine(quote_rejects(classified), batch_id, f"{store}/quote_rejects")
+    updates = daily_updates(valid_quotes(classified))
     upsert_partitions(spark, f"{store}/daily_state", updates, "trade_month", DAILY_STATE_SCHEMA, merge_daily(batch_id))
-    if keep_month_close:
-        upsert_partitions(
-            spark,
-            f"{store}/month_close",
-            month_close_updates(updates),
-            "month_year",
-            CLOSE_STATE_SCHEMA,
-            merge_month_close,
-        )
-    updates.unpersist()
 
 
 def read_daily(spark: SparkSession, store: str) -> DataFrame:
@@ -208,46 +127,6 @@ def read_daily(spark: SparkSession, store: str) -> DataFrame:
     return s.select("ticker", "trade_date", F.col("w.adj_close").alias("adj_close"), "n_quotes")
 
 
-def quote_batches(quotes: DataFrame, cutoff: dt.datetime) -> list[tuple[int, dt.datetime | None, dt.datetime]]:
-    """(batch_id, lower, upper) load-time windows: everything before the cut-off, then months."""
-    hi = quotes.agg(F.max("loaded_at")).first()[0]
-    batches = [(0, None, cutoff)]
-    for i, (lo, up) in enumerate(monthly_edges(cutoff, hi)):
-        batches.append((i + 1, lo, up))
-    return batches
-
-
-def _between(col: str, lo, hi) -> F.Column:
-    cond = F.col(col) < F.lit(hi)
-    return cond if lo is None else cond & (F.col(col) >= F.lit(lo))
-
-
-def pending_batches(
-    rows: DataFrame, time_column: str, cutoff: dt.datetime, high_water: dt.datetime | None
-) -> list[tuple[dt.datetime | None, dt.datetime, DataFrame]]:
-    """(lower, upper, rows) of the load windows with rows later than ``high_water``.
-
-    The high water is the latest time really merged, not the end of its window,
-    so rows that arrive later within the same month are still picked up.
-    """
-    latest = rows.agg(F.max(time_column)).first()[0]
-    if latest is None or (high_water is not None and latest <= high_water):
-        return []
-    new = rows if high_water is None else rows.where(F.col(time_column) > F.lit(high_water))
-    windows = [(None, cutoff), *monthly_edges(cutoff, latest)]
-    return [
-        (lo, up, new.where(_between(time_column, lo, up)))
-        for lo, up in windows
-        if high_water is None or up > high_water
-    ]
-
-
-def _latest(rows: DataFrame, time_column: str, before: dt.datetime | None) -> dt.datetime | None:
-    """The latest time in ``rows``, or ``before`` when there are none."""
-    found = rows.agg(F.max(time_column)).first()[0]
-    return before if found is None else found
-
-
 def run_quote_upsert(
     spark: SparkSession, tables_dir: str, store: str, cutoff: dt.datetime = QUOTE_CUTOFF, stop_after: int | None = None
 ) -> DataFrame:
@@ -256,17 +135,11 @@ def run_quote_upsert(
     ``stop_after`` ends the run after that batch id, as a stop would.
     """
     t = Tables(spark, tables_dir)
-    log = BatchLog(spark, f"{store}/_batches")
-    done, high, _ = log.last()
-    for _, _, rows in pending_batches(t.price_quotes, "loaded_at", cutoff, high):
-        latest = _latest(rows, "loaded_at", None)
-        if latest is None:
-            continue
-        done, high = done + 1, latest
-        merge_quote_batch(spark, store, done, rows, t.instruments)
-        log.record(done, high)
-        if stop_after is not None and done >= stop_after:
-            break
+
+    def merge(batch_id: int, new: list[DataFrame]) -> None:
+        merge_quote_batch(spark, store, batch_id, new[0], t.instruments)
+
+    merge_batches(BatchLog(spark, f"{store}/_batches"), [(t.price_quotes, "loaded_at")], cutoff, merge, stop_after)
     return read_daily(spark, store)
 
 
@@ -307,13 +180,7 @@ def merge_series(batch: int):
 
 def merge_macro_batch(spark: SparkSession, store: str, batch_id: int, obs: DataFrame) -> None:
     parsed = parse_observations(obs)
-    rejects = macro_rejects(parsed).withColumn("batch_id", F.lit(batch_id))
-    (
-        rejects.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(f"{store}/macro_rejects")
-    )
+    quarantine(macro_rejects(parsed), batch_id, f"{store}/macro_rejects")
     upsert_partitions(
         spark, f"{store}/series_state", series_updates(parsed), "obs_year", SERIES_STATE_SCHEMA, merge_series(batch_id)
     )
@@ -330,18 +197,12 @@ def run_macro_upsert(
     spark: SparkSession, tables_dir: str, store: str, cutoff: dt.datetime = MACRO_CUTOFF, stop_after: int | None = None
 ) -> DataFrame:
     """Initial load of rows published before ``cutoff``, then monthly batches of publications."""
-    obs = Tables(spark, tables_dir).macro_observations
-    log = BatchLog(spark, f"{store}/_batches")
-    done, high, _ = log.last()
-    for _, _, rows in pending_batches(obs, "published_at", cutoff, high):
-        latest = _latest(rows, "published_at", None)
-        if latest is None:
-            continue
-        done, high = done + 1, latest
-        merge_macro_batch(spark, store, done, rows)
-        log.record(done, high)
-        if stop_after is not None and done >= stop_after:
-            break
+    observations = Tables(spark, tables_dir).macro_observations
+
+    def merge(batch_id: int, new: list[DataFrame]) -> None:
+        merge_macro_batch(spark, store, batch_id, new[0])
+
+    merge_batches(BatchLog(spark, f"{store}/_batches"), [(observations, "published_at")], cutoff, merge, stop_after)
     return read_series(spark, store)
 
 
@@ -349,84 +210,3 @@ def macro_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The typed series table built by an initial load and monthly merges of later publications."""
     return run_macro_upsert(spark, tables_dir, new_run_folder(spark, "macro_upsert"))
 
-
-# -- clean panel ----------------------------------------------------------------
-
-
-def _same(a: str, b: str) -> F.Column:
-    return F.col(a).eqNullSafe(F.col(b))
-
-
-def changed_keys(stored: DataFrame, fresh: DataFrame, key: list[str], cols: list[str]) -> DataFrame:
-    """Keys present on one side only, or whose values differ."""
-    s = stored.select(*key, F.struct(*cols).alias("_s"))
-    f = fresh.select(*key, F.struct(*cols).alias("_f"))
-    j = s.join(f, key, "full")
-    return j.where(~_same("_s", "_f")).select(*key)
-
-
-def run_panel_refresh(
-    spark: SparkSession,
-    tables_dir: str,
-    store: str,
-    cutoff: dt.datetime = PANEL_CUTOFF,
-    spec: PanelSpec = PanelSpec(),
-    stop_after: int | None = None,
-) -> DataFrame:
-    """Keep the stored clean panel equal to a full build over the rows seen so far.
-
-    Each batch merges new quotes and publications into the stored daily,
-    month-close and series tables. The month-close table takes only the
-    batch's own rows (a max per ticker and month), so the panel is rebuilt
-    from one row per ticker and month, never from the daily table. Each batch
-    writes a new panel version in which only changed keys differ: changed rows
-    are replaced, new complete rows inserted, rows no longer complete deleted.
-    """
-    t = Tables(spark, tables_dir)
-    log = BatchLog(spark, f"{store}/_batches")
-    done, quotes_high, series_high = log.last()
-    quotes, series = t.price_quotes, t.macro_observations
-    new_quotes = {up: rows for _, up, rows in pending_batches(quotes, "loaded_at", cutoff, quotes_high)}
-    new_series = {up: rows for _, up, rows in pending_batches(series, "published_at", cutoff, series_high)}
-    cols = [c for c in panel_columns(spec) if c not in ("ticker", "month_end")]
-    key = ["ticker", "month_end"]
-    for up in sorted({*new_quotes, *new_series}):
-        batch_quotes, batch_series = new_quotes.get(up, quotes.limit(0)), new_series.get(up, series.limit(0))
-        latest = _latest(batch_quotes, "loaded_at", None), _latest(batch_series, "published_at", None)
-        if latest == (None, None):
-            continue
-        batch_id = done + 1
-        merge_quote_batch(spark, store, batch_id, batch_quotes, t.instruments, keep_month_close=True)
-        merge_macro_batch(spark, store, batch_id, batch_series)
-        closes = read_month_close(spark, store)
-        fresh = PanelBuild(None, t.instruments, read_series(spark, store), spec, month_close=closes).clean_panel
-        fresh = fresh.checkpoint(eager=True)
-        current = _current_panel(spark, store, log, spec)
-        if current is None:
-            new_version = fresh
-        else:
-            delta = changed_keys(current, fresh, key, cols)
-            kept = current.join(delta, key, "left_anti")
-            new_version = kept.unionByName(fresh.join(delta, key, "left_semi"))
-        new_version.write.mode("overwrite").parquet(f"{store}/panel/batch={batch_id}")
-        quotes_high, series_high = latest[0] or quotes_high, latest[1] or series_high
-        log.record(batch_id, quotes_high, series_high)
-        done = batch_id
-        if stop_after is not None and batch_id >= stop_after:
-            break
-    return _current_panel(spark, store, log, spec)
-
-
-def _current_panel(spark: SparkSession, store: str, log: BatchLog, spec: PanelSpec) -> DataFrame | None:
-    last, _, _ = log.last()
-    if last < 0:
-        return None
-    path = f"{store}/panel/batch={last}"
-    if not path_exists(spark, path):
-        return None
-    return spark.read.schema(panel_schema(spec)).parquet(path)
-
-
-def panel_refresh_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored clean panel after an initial build and monthly refreshes."""
-    return run_panel_refresh(spark, tables_dir, new_run_folder(spark, "panel_refresh"))

@@ -44,18 +44,3 @@ def read_series_files(spark: SparkSession, files: dict[str, str]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
-
-
-def write_series_csv(series_values: DataFrame, folder: str, code: str) -> str:
-    """Write one series as ``<folder>/<code>.csv`` with header ``DATE,<code>``; NULL as '.'."""
-    path = f"{folder}/{code}.csv"
-    (
-        series_values.where(F.col("series_code") == code)
-        .select(F.date_format("obs_date", "yyyy-MM-dd").alias("DATE"), F.col("value").alias(code))
-        .coalesce(1)
-        .write.mode("overwrite")
-        .option("header", True)
-        .option("nullValue", ".")
-        .csv(path)
-    )
-    return path

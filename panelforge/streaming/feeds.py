@@ -20,13 +20,8 @@ from panelforge.config import PanelSpec
 from panelforge.operators import metrics as M
 from panelforge.operators.macro_ops import forward_fill, month_snapshot, outer_align
 from panelforge.operators.resample import closes_of, month_close_winners
-from panelforge.plans.incremental import (
-    CLOSE_STATE_SCHEMA,
-    SERIES_STATE_SCHEMA,
-    merge_series,
-    read_series,
-    series_updates,
-)
+from panelforge.plans.incremental import SERIES_STATE_SCHEMA, merge_series, read_series, series_updates
+from panelforge.plans.refresh import CLOSE_STATE_SCHEMA
 from panelforge.sources.macro import macro_rejects, parse_observations
 from panelforge.sources.quotes import classify_quotes, quote_rejects, valid_quotes
 from panelforge.sources.tables import MACRO_OBSERVATIONS_SCHEMA, MODEL_SCORES_SCHEMA, PRICE_QUOTES_SCHEMA
@@ -117,7 +112,7 @@ def month_close_stream(
         classified = classify_quotes(batch, instruments)
         _quarantine(quote_rejects(classified), f"{store}/quote_rejects", batch_id)
         valid = valid_quotes(classified)
-        updates = month_close_winners(valid).withColumn("month_year", F.year("month_end")).persist()
+        updates = month_close_winners(valid).withColumn("month_year", F.year("month_end"))
         upsert_partitions(
             spark,
             f"{store}/month_close",
@@ -126,7 +121,6 @@ def month_close_stream(
             CLOSE_STATE_SCHEMA,
             _max_merge(["ticker", "month_end", "month_year"], []),
         )
-        updates.unpersist()
 
     _run(spark, _source(spark, quotes_path, PRICE_QUOTES_SCHEMA, max_files), handle, f"{store}/_checkpoint", max_files)
     return closes_of(read_or_empty(spark, f"{store}/month_close", CLOSE_STATE_SCHEMA))

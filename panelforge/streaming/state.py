@@ -10,6 +10,7 @@ the same table, which makes a rerun after a failure safe.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,8 +57,10 @@ def upsert_partitions(
     number of partitions rewritten.
     """
     work_root(spark)
+    updates = updates.persist()  # read to find the partitions and again to merge
     parts = [r[0] for r in updates.select(part_col).distinct().collect()]
     if not parts:
+        updates.unpersist()
         return 0
     old = read_or_empty(spark, table_path, schema).where(F.col(part_col).isin(parts))
     merged = merge(old, updates).select(*[f.name for f in schema.fields])
@@ -70,28 +73,101 @@ def upsert_partitions(
         .partitionBy(part_col)
         .parquet(table_path)
     )
+    updates.unpersist()
     return len(parts)
 
 
 class BatchLog:
-    """Batches already merged into a stored table, with their high-water times."""
+    """Batches merged into a stored table, with the latest times they held.
+
+    How far a batch reaches is written down before it is merged. After a stop
+    in between, the next run can so repeat exactly that batch.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
+    def _latest(self, path: str) -> tuple[int, object, object]:
+        if not path_exists(self.spark, path):
+            return -1, None, None
+        row = self.spark.read.schema(LOG_SCHEMA).parquet(path).orderBy(F.col("batch_id").desc()).first()
+        return (-1, None, None) if row is None else tuple(row)
+
+    def _append(self, path: str, batch_id: int, high_water, second_high_water) -> None:
+        row = self.spark.createDataFrame([(batch_id, high_water, second_high_water)], LOG_SCHEMA)
+        row.coalesce(1).write.mode("append").parquet(path)
+
     def last(self) -> tuple[int, object, object]:
         """(batch_id, high_water, second_high_water) of the last merged batch; -1 when none."""
-        if not path_exists(self.spark, self.path):
-            return -1, None, None
-        row = self.spark.read.schema(LOG_SCHEMA).parquet(self.path).orderBy(F.col("batch_id").desc()).first()
-        if row is None:
-            return -1, None, None
-        return row["batch_id"], row["high_water"], row["second_high_water"]
+        return self._latest(self.path)
+
+    def unfinished(self) -> tuple[object, object] | None:
+        """The high-water times of a batch that was begun and not recorded as merged."""
+        begun = self._latest(f"{self.path}_begun")
+        return begun[1:] if begun[0] > self.last()[0] else None
+
+    def begin(self, batch_id: int, high_water, second_high_water=None) -> None:
+        self._append(f"{self.path}_begun", batch_id, high_water, second_high_water)
 
     def record(self, batch_id: int, high_water, second_high_water=None) -> None:
-        row = self.spark.createDataFrame([(batch_id, high_water, second_high_water)], LOG_SCHEMA)
-        row.coalesce(1).write.mode("append").parquet(self.path)
+        self._append(self.path, batch_id, high_water, second_high_water)
+
+
+def merge_batches(
+    log: BatchLog,
+    feeds: list[tuple[DataFrame, str]],
+    cutoff: dt.datetime,
+    merge: Callable[[int, list[DataFrame]], None],
+    stop_after: int | None = None,
+) -> None:
+    """Hand each feed's new rows to ``merge(batch_id, rows)``, in time order.
+
+    A feed is a table and its arrival time. The first batch holds all rows
+    before ``cutoff``, each later one those of a calendar month, as far as they
+    are there; rows that arrive later in that month make one more batch. A batch
+    left unfinished by a stop comes first, with the same rows and the same id.
+    ``stop_after`` ends the run after that batch id.
+    """
+    done, *high = log.last()
+    high = high[: len(feeds)]
+    newest = max((t for t in (rows.agg(F.max(time)).first()[0] for rows, time in feeds) if t is not None), default=None)
+    planned = [log.unfinished()] if log.unfinished() else []
+    ends = [cutoff, *(end for _, end in monthly_edges(cutoff, newest))] if newest is not None else []
+    for end in [*planned, *ends]:
+        if isinstance(end, tuple):
+            upto = list(end[: len(feeds)])
+        else:
+            upto = []
+            for (rows, time), low in zip(feeds, high):
+                if low is not None and low >= end:
+                    upto.append(low)
+                    continue
+                new = rows.where(F.col(time) < F.lit(end))
+                new = new if low is None else new.where(F.col(time) > F.lit(low))
+                upto.append(new.agg(F.max(time)).first()[0] or low)
+            if upto == high:
+                continue
+            log.begin(done + 1, *upto)
+        batch = []
+        for (rows, time), low, top in zip(feeds, high, upto):
+            new = rows.where(F.col(time) <= F.lit(top)) if top is not None else rows.limit(0)
+            batch.append(new if low is None else new.where(F.col(time) > F.lit(low)))
+        merge(done + 1, batch)
+        done, high = done + 1, upto
+        log.record(done, *high)
+        if stop_after is not None and done >= stop_after:
+            return
+
+
+def monthly_edges(start: dt.datetime, stop: dt.datetime) -> list[tuple[dt.datetime, dt.datetime]]:
+    """Half-open windows of a calendar month each, from ``start`` until past ``stop``."""
+    edges, low = [], start
+    while low <= stop:
+        high = dt.datetime(low.year + low.month // 12, low.month % 12 + 1, 1)
+        edges.append((low, high))
+        low = high
+    return edges
 
 
 def stream_source_path(spark: SparkSession, path: str) -> str:

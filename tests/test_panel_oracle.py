@@ -44,6 +44,7 @@ JOBS = {
     "incomplete_panel_rows": build.incomplete_panel_rows_job,
     "universe_panel_build": build.universe_panel_build_job,
     "panel_profile": build.panel_profile_job,
+    "suspicious_prices": build.suspicious_prices_job,
     "panel_month_counts": build.panel_month_counts_job,
     "panel_sink": build.panel_sink_job,
 }
@@ -98,6 +99,7 @@ def _more_jobs():
         "tuning_leaderboard": evaluation.tuning_leaderboard_job,
         "best_candidate": evaluation.best_candidate_job,
         "report_sink": evaluation.report_sink_job,
+        "score_rank_correlation": evaluation.score_rank_correlation_job,
         "rotation_picks": rotation.rotation_picks_job,
         "rotation_backtest": rotation.rotation_backtest_job,
     }
@@ -128,12 +130,12 @@ def test_approx_auc_within_one_percent(spark, tables_dir):
 
 
 def _incremental_jobs():
-    from panelforge.plans import incremental, streams
+    from panelforge.plans import incremental, refresh, streams
 
     return {
         "quote_upsert": incremental.quote_upsert_job,
         "macro_upsert": incremental.macro_upsert_job,
-        "panel_refresh_upsert": incremental.panel_refresh_upsert_job,
+        "panel_refresh_upsert": refresh.panel_refresh_upsert_job,
         "month_end_close_stream": streams.month_end_close_stream_job,
         "macro_snapshot_stream": streams.macro_snapshot_stream_job,
         "score_metrics_stream": streams.score_metrics_stream_job,

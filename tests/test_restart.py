@@ -9,20 +9,15 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from panelforge.config import PanelSpec
 from panelforge.plans import build, run
-from panelforge.plans.incremental import (
-    merge_quote_batch,
-    quote_batches,
-    read_daily,
-    read_month_close,
-    run_macro_upsert,
-    run_panel_refresh,
-    run_quote_upsert,
-)
+from panelforge.plans.incremental import merge_quote_batch, read_daily, run_macro_upsert, run_quote_upsert
+from panelforge.plans.refresh import read_month_close, run_panel_refresh
 from panelforge.session import work_root
 from panelforge.sources.tables import Tables
 from panelforge.plans.evaluation import metrics_report, scored_outcomes, split_rows_of
 from panelforge.streaming.feeds import month_close_stream, score_metrics_stream
+from panelforge.streaming.state import BatchLog
 from tests.compare import same_rows
 
 
@@ -43,8 +38,8 @@ def test_quote_upsert_resumes_and_replays(spark, tables):
     assert same_rows(resumed, full) is None
     # Replaying an already merged batch changes nothing.
     t = Tables(spark, tables)
-    b, lo, hi = quote_batches(t.price_quotes, dt.datetime(2025, 7, 1))[1]
-    merge_quote_batch(spark, store, b, t.price_quotes.where((F.col("loaded_at") >= lo) & (F.col("loaded_at") < hi)), t.instruments)
+    first_month = t.price_quotes.where(F.date_trunc("month", "loaded_at") == F.lit(dt.datetime(2025, 7, 1)))
+    merge_quote_batch(spark, store, 1, first_month, t.instruments)
     assert same_rows(read_daily(spark, store).collect(), full) is None
 
 
@@ -55,21 +50,37 @@ def test_macro_upsert_resumes(spark, tables):
     assert same_rows(resumed, build.macro_ingest_job(spark, tables).collect()) is None
 
 
-def test_panel_refresh_resumes_and_keeps_month_closes(spark, tables):
+def _panel_then(spark, tables, time):
+    spec = PanelSpec(known_before=time)
+    return {(r.ticker, r.month_end): r for r in build.panel_build(spark, tables, spec).clean_panel.collect()}
+
+
+def test_panel_refresh_marks_what_each_batch_changed(spark, tables):
     store = _folder(spark, "panel")
-    run_panel_refresh(spark, tables, store, stop_after=2)
-    resumed = run_panel_refresh(spark, tables, store).collect()
-    assert same_rows(resumed, build.feature_panel_build_job(spark, tables).collect()) is None
+    cutoff = dt.datetime(2025, 10, 1)
+    run_panel_refresh(spark, tables, store, cutoff, stop_after=1)
+
+    def old_files():
+        return {f for f in spark.read.parquet(f"{store}/panel").inputFiles() if "month_end=2025" not in f}
+
+    files = old_files()
+    found = run_panel_refresh(spark, tables, store, cutoff).collect()
+    # Months long past are not even written again.
+    assert files and files == old_files()
     # The stored month-end closes, fed only by batch rows, equal a resampling of all rows.
     assert same_rows(read_month_close(spark, store).collect(), build.month_end_close_job(spark, tables).collect()) is None
-    # Replaying a merged batch leaves the stored closes unchanged.
-    t = Tables(spark, tables)
-    b, lo, hi = quote_batches(t.price_quotes, dt.datetime(2025, 7, 1))[1]
-    batch = t.price_quotes.where((F.col("loaded_at") >= lo) & (F.col("loaded_at") < hi))
-    merge_quote_batch(spark, store, b, batch, t.instruments, keep_month_close=True)
-    assert same_rows(read_month_close(spark, store).collect(), build.month_end_close_job(spark, tables).collect()) is None
-
 
+    panel, changed = _panel_then(spark, tables, cutoff), {}
+    for month in range(2025 * 12 + 9, 2026 * 12 + 2):
+        start = dt.date(month // 12, month % 12 + 1, 1)
+        after = _panel_then(spark, tables, dt.datetime((month + 1) // 12, (month + 1) % 12 + 1, 1))
+        for key, row in after.items():
+            old = panel.get(key)
+            if old is None or any(abs(a - b) > 1e-9 for a, b in zip(old[2:], row[2:])):
+                changed[key] = start
+        changed = {key: value for key, value in changed.items() if key in after}
+        panel = after
+    assert same_rows(found, [(*row, changed.get(key)) for key, row in panel.items()]) is None
 
 
 def test_month_close_stream_restart(spark, tables):
@@ -134,7 +145,41 @@ def test_rows_that_arrive_late_within_a_merged_month_are_merged(spark, tables, t
     ):
         store = _folder(spark, "late")
         job(spark, early, store)
-        assert same_rows(job(spark, tables, store).collect(), once(spark, tables).collect()) is None
+        expected = once(spark, tables)
+        assert same_rows(job(spark, tables, store).select(expected.columns).collect(), expected.collect()) is None
+
+
+class Stop(Exception):
+    """Made up for the test: a run that ends after merging a batch and before recording it."""
+
+
+def test_stop_between_merging_and_recording(spark, tables, tmp_path, monkeypatch):
+    """More rows of the unfinished batch's month arrive before the next run."""
+    early, stop = str(tmp_path / "early"), dt.datetime(2025, 10, 10)
+    for name, time in (("instruments", None), ("price_quotes", "loaded_at"), ("macro_observations", "published_at")):
+        rows = spark.read.parquet(f"{tables}/{name}.parquet")
+        rows = rows.where(F.col(time) < F.lit(stop)) if time else rows
+        rows.write.parquet(f"{early}/{name}.parquet")
+    record = BatchLog.record
+
+    def stopped(log, batch_id, high_water, *more):
+        if high_water > dt.datetime(2025, 10, 1):
+            raise Stop
+        record(log, batch_id, high_water, *more)
+
+    for job, once in (
+        (run_quote_upsert, build.quote_ingest_job),
+        (run_macro_upsert, build.macro_ingest_job),
+        (run_panel_refresh, build.feature_panel_build_job),
+    ):
+        store = _folder(spark, "stopped")
+        with monkeypatch.context() as patched:
+            patched.setattr(BatchLog, "record", stopped)
+            with pytest.raises(Stop):
+                job(spark, early, store)
+        resumed = job(spark, tables, store)
+        expected = once(spark, tables)
+        assert same_rows(resumed.select(expected.columns).collect(), expected.collect()) is None
 
 
 def test_text_with_a_line_break_is_no_number_or_date(spark):
