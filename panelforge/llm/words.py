@@ -2,9 +2,10 @@
 
 Words are maximal runs of chosen byte values, so any class of ASCII characters
 (with everything beyond ASCII either all in or all out) splits UTF-8 text
-exactly as a regular expression over code points would. Hashes are 64-bit
-polynomial hashes over random byte values, computed for whole blocks of text
-at once.
+exactly as a regular expression over code points would. Hashes are 64 bits
+mixed from two polynomial hashes over random byte values, one modulo 2^64 and one
+modulo a prime, computed for whole blocks of text at once. The second tells
+apart the regular patterns that any polynomial modulo a power of two confuses.
 """
 
 from __future__ import annotations
@@ -21,6 +22,10 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _POWERS: dict[int, np.ndarray] = {}
 
+_PRIME = (1 << 31) - 1
+_PRIME_BASE = 1_103_515_245
+_PRIME_BASE_INVERSE = pow(_PRIME_BASE, -1, _PRIME)
+
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (the finaliser of SplitMix64)."""
@@ -66,6 +71,18 @@ def _powers(base: int, n: int) -> np.ndarray:
     return known[:n]
 
 
+def _prime_powers(base: int, n: int) -> np.ndarray:
+    """Powers of ``base`` modulo the prime, by doubling what is there."""
+    known = _POWERS.get(-base)
+    if known is None or len(known) < n:
+        known = np.ones(1, dtype=np.uint64)
+        while len(known) < max(n, BLOCK_BYTES + 2):
+            known = np.concatenate([known, known * np.uint64(pow(base, len(known), _PRIME)) % np.uint64(_PRIME)])
+        if n <= BLOCK_BYTES + 2:
+            _POWERS[-base] = known
+    return known[:n]
+
+
 def text_slices(texts: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, int]]:
     """Consecutive row ranges of at most ``max_bytes`` of text, or of one longer text."""
     sizes = np.diff(text_bytes(texts)[1])
@@ -123,6 +140,10 @@ def span_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case
         np.cumsum(values[block] * _powers(_BASE, len(block)), out=sums[1:])
         s, e = starts[done:upto] - origin, ends[done:upto] - origin
         hashes[done:upto] = (sums[e] - sums[s]) * _powers(_BASE_INVERSE, len(block) + 1)[s]
+        terms = (values >> np.uint64(33))[block] * _prime_powers(_PRIME_BASE, len(block))
+        np.cumsum((terms & np.uint64(_PRIME)) + (terms >> np.uint64(31)), out=sums[1:])  # 2^31 is 1 modulo the prime
+        rest = (sums[e] - sums[s]) % np.uint64(_PRIME) * _prime_powers(_PRIME_BASE_INVERSE, len(block) + 1)[s]
+        hashes[done:upto] ^= (rest % np.uint64(_PRIME)) << np.uint64(33)
         done = upto
     return mix(hashes)
 
