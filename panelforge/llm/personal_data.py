@@ -135,6 +135,8 @@ _HOST_ENDINGS = frozenset(
     "ie nz za example test".split()
 )
 _ARTICLES = frozenset("a an the this that each every one".split())
+_LAST_WORD = re.compile(r"[A-Za-z]+\Z")
+_AFTER_AT = re.compile(r"\x20at\x20([A-Za-z]+)", re.IGNORECASE)
 _CONTEXT = 32
 
 
@@ -196,13 +198,27 @@ def features(text: str, span: Span) -> list[float]:
         KINDS.index(kind), length, digits, letters / length, len(groups), groups[0], groups[-1], max(groups),
         changes / length, len(set(found)) / length, sum(c.isupper() for c in found) / length,
         found.count("."), found.count("-"), found.count("/"), float("(" in found), float("at" in found.lower()),
-        float(before.rstrip("\"' ")[-1:] in ("=", ":")), float(before[-1:].isalnum()), float(after[:1] in ("%", ",", "/")),
-        float(bool(_TELLING_NAME.search(before))), float(digits == length and passes_luhn(found)),
-        float(bool(_KNOWN_CREDENTIAL.match(found))), float(kind == "secret" and _is_assigned(found, before)),
-        float(kind == "contact" and (_is_dialled(found, before) or _is_spelled_mail(found))),
+        float(before.rstrip("\"' ")[-1:] == "="), float(before.rstrip("\"' ")[-1:] == ":"), float(before[-1:].isalnum()),
+        float(after[:1] in ("%", ",", "/")), float(bool(_TELLING_NAME.search(before))), float(bool(_PASSWORD_NAME.search(before))),
+        float(bool(_PHONE_WORD.search(before))), float(bool(_OTHER_WORD.search(before))), float(digits == length and passes_luhn(found)),
+        *_leading_digits(found), found.count("_"), found.count(" "), float(found[:1].isupper()),
+        float(bool(_WRITTEN_MAIL.search(found))), *_mail_words(found),
     ]
 
 
+def _leading_digits(found: str) -> tuple[int, int, int]:
+    """The first digit and those where area and exchange codes begin; -1 where there is none."""
+    digits = re.sub("[^0-9]", "", found[:_CONTEXT])
+    digits = digits[1:] if len(digits) == 11 and digits[0] == "1" else digits
+    return tuple(int(digits[k]) if k < len(digits) else -1 for k in (0, 1, 3))
+
+
+def _mail_words(found: str) -> tuple[float, float]:
+    """Whether the last word may end a host name, and whether an article follows "at"."""
+    last, after_at = _LAST_WORD.search(found[-_CONTEXT:]), _AFTER_AT.search(found[:_CONTEXT])
+    return float(bool(last) and last[0].lower() in _HOST_ENDINGS), float(bool(after_at) and after_at[1].lower() in _ARTICLES)
+
+
 @dataclass(frozen=True)
 class PersonalDataModel:
     """Scores proposals; one threshold for each kind found by score."""
@@ -216,7 +232,6 @@ class PersonalDataModel:
         if not proposed:
             return []
         scores = self.trees.probability(np.array([features(text, s) for s in proposed]))
-        scores[[bool(_KNOWN_CREDENTIAL.match(text[s:e])) for _, s, e in proposed]] = 1.0
         busy = _covered(text, taken)
         out: list[Span] = []
         lengths = np.array([e - s for _, s, e in proposed])
@@ -256,6 +271,7 @@ def _decoys(random: np.random.Generator, count: int) -> list[str]:
         lambda: f"{n(10**11, 10**15)}",
         lambda: f"order {n(10**8, 10**11)}",
         lambda: f"time {n(10**9, 2 * 10**9)}",
+        lambda: f"{n(10**9, 2 * 10**9)}",
         lambda: f"key: {n(1, 99)}",
         lambda: f"(key={'abcdefghijkl'[: n(1, 11)]})",
         lambda: f"key: {'abcdefghijkl'[: n(1, 12)]}",
@@ -282,6 +298,7 @@ def _credentials(random: np.random.Generator, count: int) -> list[tuple[str, str
         ("set api_key={} there", lambda: signs(mixed, 23) + "7"),
         ("my password: {} and", lambda: signs(mixed, 13) + "7"),
         ("pay with {} now", card),
+        ("with secret={} in", lambda: signs(string.ascii_lowercase, int(random.integers(12, 30)))),
         ("password={} of", lambda: signs(string.ascii_lowercase, int(random.integers(4, 12)))),
         ("the password: {} of", lambda: signs(string.ascii_lowercase, 6) + signs(string.digits, 1)),
     ]
@@ -331,7 +348,7 @@ def fit_personal_data(rows: list[list[float]], labels: list[int]) -> PersonalDat
         a, b, c = (int(random.integers(*r)) for r in ((100, 999), (100, 999), (1000, 9999)))
         text = [
             f"call ({a}) {b}-{c} now", f"call {a}-{b}-{c} now", f"ask ann{a} [at] mail{b} [dot] example",
-            f"call {a}{b}{c} now", f"call {a}{b}{c % 1000:03d} now", f"is 555{200 + b % 800}{c} now", f"ask ann{a} at mail{b} dot com",
+            f"call {a}{b}{c} now", f"call {a}{b}{c % 1000:03d} now", f"is 555{200 + b % 800}{c} now", f"ask ann{a if b % 2 else ''} at mail{b if c % 2 else ''} dot com",
         ][k % 7]
         spans = [s for s in proposals(text) if s[0] == "contact" and s[2] - s[1] >= 9 and s[1] <= text.find(" ", 4) + 1]
         rows, labels = rows + [features(text, s) for s in spans], labels + [1] * len(spans)

@@ -72,6 +72,7 @@ class SpanEncoder:
 
     def normalized(self, text: bytes) -> tuple[bytes, np.ndarray]:
         """The text as the model sees it, and for each of its bytes and its end the original byte it comes from."""
+        end = len(text)
         if self._map is None and not self._trim:
             raw = np.frombuffer(text, np.uint8)
             source = np.repeat(np.arange(len(raw)), np.where(raw == 0x20, len(_SPACE), 1))
@@ -91,10 +92,11 @@ class SpanEncoder:
                     parts.pop()
             out, source = b"".join(parts), np.array(source, dtype=np.int64)
             while self._trim and out.endswith(_SPACE):
+                end = source[-len(_SPACE)]
                 out, source = out[: -len(_SPACE)], source[: -len(_SPACE)]
         if self._prefix and out:
             out, source = _SPACE + out, np.concatenate([np.zeros(len(_SPACE), np.int64), source])
-        return out, np.append(source, len(text))
+        return out, np.append(source, end)
 
     def __call__(self, text: str) -> tuple[list[int], np.ndarray, str]:
         """Ids with the end id last, the original byte offset at which each piece ends, and the decoded text."""
@@ -144,7 +146,10 @@ def encode_pieces(docs: DataFrame, model_file: str, carry: list[str], text_colum
 
 
 def encoded_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Number and digest of every document's pieces, and digest of the text decoded from them."""
+    """Number and digest of every document's pieces, digest of the text decoded from them, and hash of their byte spans.
+
+    An empty or null text has the end id only; repeated rows give repeated rows, an empty table none.
+    """
     file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     encoded = encode_pieces(read_table(spark, tables_dir, "documents"), file, ["doc_id"])
     joined = F.concat_ws(" ", F.col("ids").cast("array<string>"))
@@ -153,4 +158,5 @@ def encoded_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(joined.cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+        F.xxhash64("piece_ends").alias("spans_hash"),
     )
