@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from panelforge.config import PanelSpec
 from panelforge.operators import metrics as M
+from panelforge.operators.intervals import measure_intervals
 from panelforge.operators.ranking import LEADERBOARD_COLUMNS, best_candidate, grid_table, leaderboard
 from panelforge.operators.scaling import chronological_split
 from panelforge.plans.build import panel_build
@@ -165,6 +166,12 @@ def report_sink_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_back(spark, f"{folder}/metrics", METRICS_SCHEMA, fmt="csv")
 
 
+def metric_confidence_intervals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How certain each measure of every saved run is, as the months could have been others."""
+    found = measure_intervals(scored_outcomes(spark, tables_dir), GROUP, "prob_up")
+    return found.select("run_id", F.col("split").alias("dataset"), "measure", "value", "n_months", "ci_low", "ci_high")
+
+
 # -- monthly order -------------------------------------------------------------
 
 # Weights of the products of values 0 to 3 months apart in the variance of a mean of correlated months.
