@@ -17,10 +17,11 @@ from pyspark.sql import types as T
 from panelforge.config import PanelSpec
 from panelforge.operators import model as ML
 from panelforge.operators.encoding import dense_feature_names
+from panelforge.operators.explain import contributions
 from panelforge.operators.ranking import with_position
 from panelforge.operators.scaling import scaled_array
 from panelforge.plans.build import panel_build, store_panel
-from panelforge.plans.splits import store_model_splits
+from panelforge.plans.splits import read_splits, store_model_splits
 from panelforge.plans.training import TunedModel, file_state, stored_assembler, tune
 from panelforge.session import new_run_folder
 from panelforge.sources.sinks import write_table
@@ -114,3 +115,26 @@ def next_month_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     fitted = fit_forecast(spark, tables_dir, PanelSpec(known_before=AS_OF))
     table = write_forecast(ranked(fitted.scored), f"{fitted.folder}/forecasts")
     return table.where(F.col("month_end") == F.lit(last_full_month(AS_OF)))
+
+
+def explained(spark: SparkSession, fitted: ForecastModel) -> DataFrame:
+    """One row per forecast and feature: its unscaled value, and how far it moved the log-odds from ``base``.
+
+    All instrument indicators together are the feature 'ETF', without a value.
+    """
+    dense = dense_feature_names(fitted.spec)
+    train = read_splits(spark, f"{fitted.folder}/model_splits/splits", fitted.spec.splits[0][0])
+    keys = ["ticker", "month_end"]
+    moved = contributions(fitted.tuned.model, train, fitted.scored, len(dense), [*keys, "prob_up"])
+    values = [*[F.col(name).cast("double") for name in dense], F.lit(None).cast("double")]
+    parts = [
+        F.struct(F.lit(name).alias("feature"), value.alias("value"), F.get("contributions", F.lit(k)).alias("contribution"))
+        for k, (name, value) in enumerate(zip([*dense, "ETF"], values, strict=True))
+    ]
+    rows = moved.join(fitted.latest.select(*keys, *dense), keys)
+    return rows.select(*keys, F.inline(F.array(*parts)), "base", "prob_up")
+
+
+def forecast_explanations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much every feature moved each instrument's forecast for October 2025."""
+    return explained(spark, fit_forecast(spark, tables_dir, PanelSpec(known_before=AS_OF)))
