@@ -21,6 +21,8 @@ MEASURES = ["accuracy", "precision", "recall", "f1", "roc_auc"]
 RESAMPLES = 4000
 # Share of resamples left out on either side.
 TAIL = 0.025
+# Rows, by distinct score and month, that one task compares.
+RANGE_ROWS = 200_000
 # Distinct scores that are compared with all months at once.
 _BLOCK = 1024
 
@@ -96,7 +98,11 @@ def measure_intervals(scored: DataFrame, by: list[str], score: str = "score") ->
     pos, neg = (F.col("tp") + F.col("fn")).alias("pos"), (F.col("fp") + F.col("tn")).alias("neg")
     counted = scored.groupBy(*by, "month_end", F.col(score).alias("prob")).agg(*cells)
     # Stored, as both uses below must see the same ranges.
-    ranges = counted.repartitionByRange(*by, "prob").withColumn("_range", F.spark_partition_id()).checkpoint()
+    parts = counted.repartitionByRange(*by, "prob").withColumn("_part", F.spark_partition_id()).checkpoint()
+    size = parts.agg(F.count(F.lit(1)).alias("rows"), F.max("_part").alias("last")).first()
+    # Each range returns its pairs of months, so small neighbours are joined to one.
+    joined = max(1, RANGE_ROWS * ((size["last"] or 0) + 1) // max(size["rows"], 1))
+    ranges = parts.withColumn("_range", F.floor(F.col("_part") / joined).cast("int"))
 
     here = ranges.select(*by, "_range", "month_end", "prob", pos, neg)
     zeros = here.groupBy(*by, "month_end", F.col("_range").alias("_from")).agg(F.sum("neg").alias("neg"))

@@ -9,6 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from panelforge.operators import intervals
 from panelforge.operators.intervals import MEASURES, measure_intervals
 from panelforge.plans import evaluation
 
@@ -34,8 +35,9 @@ def _rows(run: int, months: int, size: int, seed: int, targets=(0, 1)) -> list[t
     return [(run, dt.date(2020, m + 1, 1), t, int(s > 0.5), s) for m, t, s in scores]
 
 
-@pytest.mark.parametrize("partitions", [1, 7])
-def test_bounds_enclose_the_middle_of_all_resamples(spark, partitions):
+@pytest.mark.parametrize(("partitions", "range_rows"), [(7, 1), (7, 40), (7, 200_000)])
+def test_bounds_enclose_the_middle_of_all_resamples(spark, monkeypatch, partitions, range_rows):
+    monkeypatch.setattr(intervals, "RANGE_ROWS", range_rows)
     runs = {1: _rows(1, 4, 9, 1), 2: _rows(2, 5, 6, 2), 3: _rows(3, 1, 12, 3), 4: _rows(4, 3, 5, 4, targets=(1,))}
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
