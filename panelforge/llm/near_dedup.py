@@ -12,10 +12,12 @@ confirmed on the full sets.
    only, so a bucket of any size gives as many pairs as it has members. The
    sketches sort out hopeless pairs; the rest are confirmed.
 4. Where a bucket still spans several components, the nodes outside its largest
-   component are held against all others of the bucket in blocks of bounded
-   size. There a second parity bitmap, over the whole set, bounds how
-   many shingles two sets differ in, so few pairs short of a link go on to be
-   confirmed.
+   component are held against all others of the bucket. There a second parity
+   bitmap, over the whole set, bounds how many shingles two sets differ in, so
+   few pairs short of a link go on to be confirmed.
+5. A bucket too large for that, as pages made from one template give, is first
+   divided: its nodes meet only where they share one of their rarest shingles,
+   which linked sets always do.
 """
 
 from __future__ import annotations
@@ -41,8 +43,10 @@ SKETCH_BITS = 512
 HOPELESS = 0.5
 # Bits of the parity bitmap over a whole set.
 PARITY_BITS = 2048
-# Nodes of one bucket compared with as many others in one task.
-BLOCK_NODES = 2048
+# Nodes of one group compared with as many others in one task. Larger buckets are divided by rare shingles.
+BLOCK_NODES = 512
+# Counters of how frequent shingles are. Several shingles share one, which may cost time but no link.
+FREQUENCY_COUNTERS = 1 << 18
 
 _SAMPLES = BANDS * BAND_ROWS
 _MULTIPLIERS = mix(np.arange(1, _SAMPLES + 1, dtype=np.uint64) * np.uint64(0xA24BAED4963EE407)) | np.uint64(1)
@@ -122,6 +126,22 @@ def _may_reach(differing: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return differing * (100 + THRESHOLD_PERCENT) <= sizes * (100 - THRESHOLD_PERCENT)
 
 
+def rarest_shingles(shingles: np.ndarray, frequency: np.ndarray) -> tuple[np.ndarray, int]:
+    """The rarest shingles of a set, rarest first, and how many of them count if the set is a link's smaller one.
+
+    Two linked sets always have a shingle in common that is among the larger
+    one's rarest and among the first of the smaller one's. The larger set shares
+    at least the threshold of its shingles, the smaller one even more, so what
+    they leave out is too short to hold all that each has before the first
+    common one.
+    """
+    size = len(shingles)
+    order = np.lexsort((shingles, frequency[shingles % np.uint64(FREQUENCY_COUNTERS)]))
+    shared = -(-THRESHOLD_PERCENT * size // 100)
+    shared_as_smaller = -(-2 * THRESHOLD_PERCENT * size // (100 + THRESHOLD_PERCENT))
+    return shingles[order[: size - shared + 1]], size - shared_as_smaller + 1
+
+
 def _block_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs across components within blocks; rows come sorted by block, the compared nodes first."""
     held: list[tuple] = []
@@ -209,7 +229,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     sets = _sets_of(docs, id_column, text_column, nodes, members.select("node").distinct())
     links = stored(_confirmed(pairs, sets), "near-links")
     found = components(links)
-    rest = _remaining_pairs(members, found, nodes).join(pairs, ["node", "low"], "left_anti")
+    rest = _remaining_pairs(members, found, nodes, sets).join(pairs, ["node", "low"], "left_anti")
     more = stored(_confirmed(stored(rest, "near-rest"), sets), "near-links")
     if not more.isEmpty():
         found = components(links.unionByName(more))
@@ -264,35 +284,64 @@ def _sets_of(docs: DataFrame, id_column: str, text_column: str, nodes: DataFrame
     return stored(made.filter(own).select("document.node", "shingles"), "near-sets")
 
 
-def _remaining_pairs(members: DataFrame, found: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Possible links between different components that share a bucket."""
-    placed = members.join(found, "node", "left").select(
-        "band", "node", F.coalesce("component", "node").alias("component")
-    )
-    sizes = placed.groupBy("band", "component").agg(F.count("*").alias("held"))
-    buckets = sizes.groupBy("band").agg(
+def _open_groups(groups: DataFrame, found: DataFrame) -> DataFrame:
+    """The rows ``key``, ``node`` of groups that span several components, with the sizes of their groups."""
+    placed = groups.join(found, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
+    sizes = placed.groupBy("key", "component").agg(F.count("*").alias("held"))
+    spans = sizes.groupBy("key").agg(
         F.max_by("component", F.struct("held", "component")).alias("main"),
         F.sum("held").alias("members"),
         F.max("held").alias("most"),
         F.count("*").alias("components"),
     )
-    open_buckets = buckets.filter("components > 1 and members > 2")
-    rows = placed.join(open_buckets, "band").join(nodes.select("node", F.col("size").alias("n"), "sketch", "parity"), "node")
+    return placed.join(spans.filter("components > 1").drop("components"), "key")
+
+
+def _rare_shingle_groups(sets: DataFrame) -> DataFrame:
+    """Nodes grouped by their rarest shingles: linked ones share a group (``key``)."""
+    counter = F.col("shingle").bitwiseAND(F.lit(FREQUENCY_COUNTERS - 1))
+    counted = sets.select(F.explode("shingles").alias("shingle")).groupBy(counter.alias("counter")).count().toArrow()
+    frequency = np.zeros(FREQUENCY_COUNTERS, dtype=np.int64)
+    frequency[counted["counter"].to_numpy()] = counted["count"].to_numpy()
+    shared = sets.sparkSession.sparkContext.broadcast(frequency)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            made = [rarest_shingles(s.values.to_numpy().view(np.uint64), shared.value) for s in batch.column(1)]
+            counts = [len(keys) for keys, _ in made]
+            columns = [
+                np.repeat(batch.column(0).to_numpy(), counts),
+                np.concatenate([np.empty(0, np.uint64), *[keys for keys, _ in made]]).view(np.int64),
+                np.concatenate([np.empty(0, bool), *[np.arange(len(keys)) < first for keys, first in made]]),
+            ]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["node", "key", "first"])
+
+    rows = stored(sets.select("node", "shingles").mapInArrow(rarest, "node long, key long, first boolean"), "near-rare")
+    met = rows.groupBy("key").agg(F.count("*").alias("n"), F.max("first").alias("any_first")).filter("n > 1 and any_first")
+    return rows.join(met, "key", "left_semi").select("key", "node")
+
+
+def _remaining_pairs(members: DataFrame, found: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Possible links between different components that share a bucket."""
+    buckets = stored(_open_groups(members.select(F.col("band").alias("key"), "node"), found).filter("members > 2"), "near-open")
+    crowded = sets.join(buckets.filter(F.col("members") > BLOCK_NODES).select("node").distinct(), "node", "left_semi")
+    rows = buckets.filter(F.col("members") <= BLOCK_NODES).unionByName(_open_groups(_rare_shingle_groups(crowded), found))
+    rows = rows.join(nodes.select("node", F.col("size").alias("n"), "sketch", "parity"), "node")
     blocks = F.ceil(F.col("members") / BLOCK_NODES).cast("int")
     others = F.ceil((F.col("members") - F.col("most")) / BLOCK_NODES).cast("int")
     spread = F.xxhash64("node")
     columns = ["node", "component", "n", "sketch", "parity"]
     compared = rows.filter("component <> main").select(
-        "band", F.pmod(spread, others).cast("int").alias("i"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("j"),
+        "key", F.pmod(spread, others).cast("int").alias("i"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("j"),
         F.lit(True).alias("compared"), *columns)
     against = rows.select(
-        "band", F.explode(F.sequence(F.lit(0), others - 1)).alias("i"), F.pmod(spread, blocks).cast("int").alias("j"),
+        "key", F.explode(F.sequence(F.lit(0), others - 1)).alias("i"), F.pmod(spread, blocks).cast("int").alias("j"),
         F.lit(False).alias("compared"), *columns)
     schema = StructType([StructField("node", LongType()), StructField("low", LongType())])
     pairs = (
         compared.unionByName(against)
-        .repartition("band", "i", "j")
-        .sortWithinPartitions("band", "i", "j")
+        .repartition("key", "i", "j")
+        .sortWithinPartitions("key", "i", "j")
         .mapInArrow(_block_pairs, schema)
     )
     return pairs.select(F.greatest("node", "low").alias("node"), F.least("node", "low").alias("low")).distinct()
