@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import zlib
 from bisect import bisect_left, insort
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -99,45 +100,68 @@ def best_fit(lengths: list[int], size: int) -> list[list[int]]:
     return bins
 
 
+def _choices(pieces: list[int], lengths: list[int]) -> list[tuple[int, ...]]:
+    """Every way to take one or two of the pieces, as far as lengths differ.
+
+    The different lengths of one bin are few, since they add up to its size at most.
+    """
+    by_length: dict[int, list[int]] = {}
+    for p in sorted(pieces):
+        by_length.setdefault(lengths[p], []).append(p)
+    some = [same[0] for same in by_length.values()]
+    twins = [(same[0], same[1]) for same in by_length.values() if len(same) > 1]
+    return [*((p,) for p in some), *twins, *((p, q) for k, p in enumerate(some) for q in some[k + 1 :])]
+
+
 class _Underfull:
-    """Bins with room left, and what each could take if it gave up none, one or two of its pieces."""
+    """Bins with room left, and what each could take if it gave up none, one or two of its pieces.
+
+    An option is the room that a bin then has, and the length that it gives up.
+    For each room, ``least`` holds the smallest length given up, so the best
+    exchange for a piece is found by one look along the rooms.
+    """
 
     def __init__(self, bins: list[list[int]], lengths: list[int], size: int):
         self.bins, self.lengths, self.size = bins, lengths, size
-        self.options: list[tuple[int, int, tuple[int, ...]]] = []  # (room then, bin, pieces given up)
+        # The options by room, those that give up two pieces apart: (length given up, bin, pieces given up).
+        self.options: list[list[list[tuple[int, int, tuple[int, ...]]]]] = [[[] for _ in range(size + 1)] for _ in range(2)]
+        self.least = np.full((2, size + 1), size + 1)
 
     def room(self, at: int) -> int:
         return self.size - sum(self.lengths[p] for p in self.bins[at])
 
-    def _options(self, at: int) -> list[tuple[int, int, tuple[int, ...]]]:
-        room, pieces = self.room(at), self.bins[at]
+    def _change(self, at: int, change: Callable[[list, tuple], None]) -> None:
+        room = self.room(at)
         if not room:
-            return []
-        some = sorted(pieces)[:12]  # of many small pieces, a few give choice enough
-        pairs = [(p, q) for k, p in enumerate(some) for q in some[k + 1 :]]
-        return [(room + sum(self.lengths[p] for p in out), at, out) for out in [(), *((p,) for p in some), *pairs]]
+            return
+        for out in [(), *_choices(self.bins[at], self.lengths)]:
+            back = sum(self.lengths[p] for p in out)
+            pair = int(len(out) == 2)
+            same = self.options[pair][room + back]
+            change(same, (back, at, out))
+            self.least[pair, room + back] = same[0][0] if same else self.size + 1
 
     def add(self, at: int) -> None:
-        for option in self._options(at):
-            insort(self.options, option)
+        self._change(at, insort)
 
     def remove(self, at: int) -> None:
-        for option in self._options(at):
-            del self.options[bisect_left(self.options, option)]
+        self._change(at, lambda same, option: same.pop(bisect_left(same, option)))
 
     def best(self, given: tuple[int, ...], fill: int) -> tuple[int, int, tuple[int, ...]] | None:
         """The exchange for ``given``, out of a bin filled by ``fill``, that fills another bin most.
 
-        Both bins' squared fills rise in sum exactly when the other bin ends fuller than either was.
+        Returns the room left there, the bin and the pieces it gives up. Both
+        bins' squared fills rise in sum exactly when the other bin ends fuller
+        than either was. At most three pieces change places.
         """
         length = sum(self.lengths[p] for p in given)
-        for k in range(bisect_left(self.options, (length,)), min(len(self.options), bisect_left(self.options, (length,)) + 64)):
-            room, at, out = self.options[k]
-            back = sum(self.lengths[p] for p in out)
-            after = self.size - (room - length)
-            if back < length and after > fill and len(given) + len(out) <= 3:
-                return self.options[k]
-        return None
+        kinds = self.least[: 3 - len(given), length : length + self.size - fill] < length
+        fitting = kinds.any(axis=0)
+        left = int(fitting.argmax()) if len(fitting) else 0
+        if not len(fitting) or not fitting[left]:
+            return None
+        _, at, out = self.options[int(kinds[:, left].argmax())][length + left][0]
+        return left, at, out
 
 
 def drain(bins: list[list[int]], lengths: list[int], size: int) -> list[list[int]]:
@@ -153,10 +177,8 @@ def drain(bins: list[list[int]], lengths: list[int], size: int) -> list[list[int
         under.remove(at)
         while bins[at]:
             fill = size - under.room(at)
-            mine = sorted(bins[at], key=lambda p: -lengths[p])[:12]
-            offers = [(p,) for p in mine] + [(p, q) for k, p in enumerate(mine) for q in mine[k + 1 :]]
-            found = ((given, option) for given in offers if (option := under.best(given, fill)))
-            best = min(found, key=lambda f: (f[1][0] - sum(lengths[p] for p in f[0]), f), default=None)
+            found = ((given, option) for given in _choices(bins[at], lengths) if (option := under.best(given, fill)))
+            best = min(found, key=lambda f: (f[1][0], f), default=None)
             if best is None:
                 break
             given, (_, other, out) = best
