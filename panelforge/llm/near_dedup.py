@@ -43,8 +43,11 @@ SKETCH_BITS = 512
 HOPELESS = 0.5
 # Bits of the parity bitmap over a whole set.
 PARITY_BITS = 2048
-# Nodes of one group compared with as many others in one task. Larger buckets are divided by rare shingles.
-BLOCK_NODES = 512
+# Nodes of one group compared with as many others in one task.
+BLOCK_NODES = 2048
+# Buckets with more nodes are divided by rare shingles. Below, blocks copy a node fewer times than a usual
+# text has rare shingles, and so cost less.
+CROWDED_NODES = 32 * BLOCK_NODES
 # Counters of how frequent shingles are. Several shingles share one, which may cost time but no link.
 FREQUENCY_COUNTERS = 1 << 18
 
@@ -324,8 +327,11 @@ def _rare_shingle_groups(sets: DataFrame) -> DataFrame:
 def _remaining_pairs(members: DataFrame, found: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
     """Possible links between different components that share a bucket."""
     buckets = stored(_open_groups(members.select(F.col("band").alias("key"), "node"), found).filter("members > 2"), "near-open")
-    crowded = sets.join(buckets.filter(F.col("members") > BLOCK_NODES).select("node").distinct(), "node", "left_semi")
-    rows = buckets.filter(F.col("members") <= BLOCK_NODES).unionByName(_open_groups(_rare_shingle_groups(crowded), found))
+    crowded = buckets.filter(F.col("members") > CROWDED_NODES)
+    rows = buckets.filter(F.col("members") <= CROWDED_NODES)
+    if not crowded.isEmpty():
+        wanted = sets.join(crowded.select("node").distinct(), "node", "left_semi")
+        rows = rows.unionByName(_open_groups(_rare_shingle_groups(wanted), found))
     rows = rows.join(nodes.select("node", F.col("size").alias("n"), "sketch", "parity"), "node")
     blocks = F.ceil(F.col("members") / BLOCK_NODES).cast("int")
     others = F.ceil((F.col("members") - F.col("most")) / BLOCK_NODES).cast("int")
