@@ -6,6 +6,8 @@ at most one row per trading day, whatever the number of instruments.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,22 +20,39 @@ LIMIT = 3 * 1.4826
 RATIO_TOLERANCE = 0.001
 
 
-def _median(values: Column) -> Column:
-    """Of an array without nulls; the mean of the two middle values when their number is even."""
-    ordered, n = F.array_sort(values), F.size(values)
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out only once for a row, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _median(ordered: Column) -> Column:
+    """Of a sorted array without nulls; the mean of the two middle values when their number is even."""
+    n = F.size(ordered)
     return (F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))) / 2
 
 
+def _median_and_deviation(prices: Column) -> Column:
+    """``median_price`` of a sorted array, and ``median_deviation`` from it."""
+
+    def both(median: Column) -> Column:
+        distances = F.sort_array(F.transform(prices, lambda price: F.abs(price - median)))
+        return F.struct(median.alias("median_price"), _once(distances, _median).alias("median_deviation"))
+
+    return _once(_median(prices), both)
+
+
 def suspicious_prices(daily: DataFrame) -> DataFrame:
-    """Daily prices too far from the median of the rows around them, with that median and the median deviation."""
+    """Daily prices too far from the median of the rows around them, with that median and the median deviation.
+
+    The measures come out of a generator, since Spark would copy a plain
+    column's expression into the filter, and sort again for each mention.
+    """
     around = Window.partitionBy("ticker").orderBy("trade_date").rowsBetween(-NEIGHBOURS, NEIGHBOURS)
-    median = F.col("median_price")
+    measures = _once(F.sort_array("around"), _median_and_deviation)
     return (
         daily.select("ticker", "trade_date", "adj_close", F.collect_list("adj_close").over(around).alias("around"))
-        .withColumn("median_price", _median(F.col("around")))
-        .withColumn("median_deviation", _median(F.transform("around", lambda price: F.abs(price - median))))
-        .where(F.abs(F.col("adj_close") - median) > LIMIT * F.col("median_deviation"))
-        .select("ticker", "trade_date", "adj_close", "median_price", "median_deviation")
+        .select("ticker", "trade_date", "adj_close", F.inline(F.array(measures)))
+        .where(F.abs(F.col("adj_close") - F.col("median_price")) > LIMIT * F.col("median_deviation"))
     )
 
 
