@@ -3,11 +3,27 @@
 from __future__ import annotations
 
 import ast
+import json
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _long(wide: DataFrame, tickers: dict[str, str], date_col: str) -> DataFrame:
+    """One (ticker, trade_date, adj_close) row per non-null cell of the columns that ``tickers`` names.
+
+    A row's cells become one array that is then taken apart, and the array and
+    its tickers are one expression each: a table of thousands of instruments
+    needs no projection, and no call to Spark, for each of them.
+    """
+    cells = F.expr(f"array({', '.join(f'cast(`{c}` as double)' for c in tickers)})")
+    names = F.from_json(F.lit(json.dumps(list(tickers.values()))), "array<string>")
+    long = wide.select(F.col(date_col).alias("trade_date"), F.posexplode(cells).alias("place", "adj_close"))
+    return long.where(F.col("adj_close").isNotNull()).select(
+        F.get(names, F.col("place")).alias("ticker"), "trade_date", "adj_close"
+    )
+
+
 def unpivot_prices(wide: DataFrame, date_col: str = "trade_date") -> DataFrame:
     """One (ticker, trade_date, adj_close) row per non-null price cell.
 
@@ -17,12 +33,7 @@ def unpivot_prices(wide: DataFrame, date_col: str = "trade_date") -> DataFrame:
     tickers = [c for c in wide.columns if c != date_col]
     if not tickers:
         return wide.sparkSession.createDataFrame([], "ticker string, trade_date date, adj_close double")
-    cols = [F.col(f"`{c}`").cast("double").alias(c) for c in tickers]
-    typed = wide.select(F.col(date_col), *cols)
-    long = typed.unpivot([date_col], [F.col(f"`{c}`") for c in tickers], "ticker", "adj_close")
-    return long.where(F.col("adj_close").isNotNull()).select(
-        "ticker", F.col(date_col).alias("trade_date"), "adj_close"
-    )
+    return _long(wide, {c: c for c in tickers}, date_col)
 
 
 def _header(name: str) -> tuple[str, str | None]:
@@ -48,4 +59,4 @@ def adjusted_closes(
         raise ValueError(f"the delivery has no {field!r} field")
     if None in chosen.values():
         raise ValueError("a delivery headed by field only needs its ticker")
-    return unpivot_prices(wide.select(date_col, *[F.col(f"`{c}`").alias(t) for c, t in chosen.items()]), date_col)
+    return _long(wide, chosen, date_col)

@@ -8,7 +8,7 @@ import random
 import pytest
 
 from panelforge.operators.drift import ks_distance
-from panelforge.sources.wide import adjusted_closes
+from panelforge.sources.wide import adjusted_closes, unpivot_prices
 
 
 def test_ks_distance_equals_brute_force(spark):
@@ -35,3 +35,11 @@ def test_adjusted_closes_takes_no_other_field(spark):
         adjusted_closes(single)
     with pytest.raises(ValueError, match="Adj Close"):
         adjusted_closes(single.drop("Adj Close"), "D")
+
+
+def test_wide_tables_need_no_projection_for_each_instrument(spark):
+    day, names = dt.date(2024, 1, 2), [f"A.{k}" for k in range(120)] + ['B"\'\\C']
+    schema = ", ".join(["trade_date date", *[f"`{n}` double" for n in names]])
+    long = unpivot_prices(spark.createDataFrame([(day, None, *[float(k) for k in range(1, len(names))])], schema))
+    assert {tuple(r) for r in long.collect()} == {(n, day, float(k)) for k, n in enumerate(names) if k}
+    assert "Expand" not in long._jdf.queryExecution().optimizedPlan().toString()
