@@ -116,13 +116,17 @@ def differing_months(before: DataFrame | None, now: DataFrame) -> list[dt.date]:
     return sorted(r[0] for r in now.select("month_end").collect())
 
 
-def reached_rows(supplied: DataFrame, closes: DataFrame, last: dt.date) -> DataFrame:
-    """(ticker, month_end) of the panel rows that read one of the ``supplied`` closes."""
+def reached_rows(supplied: DataFrame, closes: DataFrame, last: dt.date, besides: list[dt.date]) -> DataFrame:
+    """(ticker, month_end) of the panel rows that read one of the ``supplied`` closes, without the months ``besides``.
+
+    A close reaches more than a year of rows, so months that are computed again anyway are left out before the rows are shuffled.
+    """
     following = closes.select(*KEY, F.lead("month_end").over(Window.partitionBy("ticker").orderBy("month_end")).alias("next"))
     until = F.coalesce(F.least(F.add_months("next", LOOK_BACK - 1), F.lit(last)), F.lit(last))
     months = F.sequence(F.trunc(F.add_months("month_end", -1), "month"), F.trunc(until, "month"), F.expr("interval 1 month"))
     reached = supplied.join(following, KEY).select("ticker", F.explode(months).alias("month"))
-    return reached.select("ticker", F.last_day("month").alias("month_end")).distinct()
+    reached = reached.select("ticker", F.last_day("month").alias("month_end"))
+    return reached.where(~F.col("month_end").isin(besides)).distinct()
 
 
 def fresh_rows(
@@ -232,7 +236,7 @@ def run_panel_refresh(
         months = differing_months(spark.read.parquet(earlier) if path_exists(spark, earlier) else None, shared)
 
         everywhere = entities.select("ticker", F.explode(F.lit(months).cast("array<date>")).alias("month_end"))
-        reached = reached_rows(supplied, closes, calendar[1]).join(entities, "ticker", "left_semi")
+        reached = reached_rows(supplied, closes, calendar[1], months).join(entities, "ticker", "left_semi")
         wanted = everywhere.unionByName(reached).distinct().checkpoint()
         # An old correction of a few instruments must not stretch the calendar of all others.
         recent = F.col("month_end") >= F.lit(min(months, default=calendar[0]))

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,6 +115,10 @@ class BatchLog:
         self._append(self.path, batch_id, high_water, second_high_water)
 
 
+def _later(rows: DataFrame, time: str, low: dt.datetime | None) -> DataFrame:
+    return rows if low is None else rows.where(F.col(time) > F.lit(low))
+
+
 def merge_batches(
     log: BatchLog,
     feeds: list[tuple[DataFrame, str]],
@@ -128,36 +133,45 @@ def merge_batches(
     are there; rows that arrive later in that month make one more batch. A batch
     left unfinished by a stop comes first, with the same rows and the same id.
     ``stop_after`` ends the run after that batch id.
+
+    Rows after the first batch are few, but lie anywhere in the tables. They are
+    set aside in one pass, and later batches read them from there.
     """
     done, *high = log.last()
     high = high[: len(feeds)]
     newest = max((t for t in (rows.agg(F.max(time)).first()[0] for rows, time in feeds) if t is not None), default=None)
     planned = [log.unfinished()] if log.unfinished() else []
     ends = [cutoff, *(end for _, end in monthly_edges(cutoff, newest))] if newest is not None else []
-    for end in [*planned, *ends]:
-        if isinstance(end, tuple):
-            upto = list(end[: len(feeds)])
-        else:
-            upto = []
-            for (rows, time), low in zip(feeds, high):
-                if low is not None and low >= end:
-                    upto.append(low)
+    with ExitStack() as aside:
+        set_aside = False
+        for end in [*planned, *ends]:
+            if done >= 0 and not set_aside:
+                feeds = [(_later(rows, time, low).persist(), time) for (rows, time), low in zip(feeds, high)]
+                for rows, _ in feeds:
+                    aside.callback(rows.unpersist)
+                set_aside = True
+            if isinstance(end, tuple):
+                upto = list(end[: len(feeds)])
+            else:
+                upto = []
+                for (rows, time), low in zip(feeds, high):
+                    if low is not None and low >= end:
+                        upto.append(low)
+                        continue
+                    new = _later(rows.where(F.col(time) < F.lit(end)), time, low)
+                    upto.append(new.agg(F.max(time)).first()[0] or low)
+                if upto == high:
                     continue
-                new = rows.where(F.col(time) < F.lit(end))
-                new = new if low is None else new.where(F.col(time) > F.lit(low))
-                upto.append(new.agg(F.max(time)).first()[0] or low)
-            if upto == high:
-                continue
-            log.begin(done + 1, *upto)
-        batch = []
-        for (rows, time), low, top in zip(feeds, high, upto):
-            new = rows.where(F.col(time) <= F.lit(top)) if top is not None else rows.limit(0)
-            batch.append(new if low is None else new.where(F.col(time) > F.lit(low)))
-        merge(done + 1, batch)
-        done, high = done + 1, upto
-        log.record(done, *high)
-        if stop_after is not None and done >= stop_after:
-            return
+                log.begin(done + 1, *upto)
+            batch = []
+            for (rows, time), low, top in zip(feeds, high, upto):
+                new = rows.where(F.col(time) <= F.lit(top)) if top is not None else rows.limit(0)
+                batch.append(_later(new, time, low))
+            merge(done + 1, batch)
+            done, high = done + 1, upto
+            log.record(done, *high)
+            if stop_after is not None and done >= stop_after:
+                return
 
 
 def monthly_edges(start: dt.datetime, stop: dt.datetime) -> list[tuple[dt.datetime, dt.datetime]]:
