@@ -53,6 +53,12 @@ def test_fit_uses_train_rows_only(spark, prepared):
     assert {r.split for r in train.select("split").distinct().collect()} == {"Train"}
 
 
+def test_few_tasks_share_the_training_rows(spark):
+    made = [F.lit("t").alias("ticker"), F.col("id").alias("month_end"), F.lit(1).alias("target")]
+    for n_rows, tasks in ((90_000, 1), (250_000, 3)):
+        assert ML.training_rows(spark.range(n_rows).select(*made)).rdd.getNumPartitions() == tasks
+
+
 def test_tuning_invariants(spark, prepared):
     spec = PanelSpec(grid=SMALL_GRID)
     tuned = training.tune(spark, prepared, spec)
