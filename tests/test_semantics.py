@@ -160,6 +160,22 @@ def test_leaderboard_tie_goes_to_earlier_run(spark):
     assert got == {2: 1, 3: 2, 1: 3}
 
 
+def test_leaderboard_reads_the_measures_once(spark):
+    measures = ["accuracy", "roc_auc", "precision", "recall", "f1", "pred_0", "pred_1"]
+    report = spark.range(4).select(
+        F.floor(F.col("id") / 2).cast("int").alias("run_id"),
+        F.when(F.col("id") % 2 == 0, "Train").otherwise("Validation").alias("dataset"),
+        *[(F.col("id") + k).alias(c) for k, c in enumerate(measures)],
+    )
+    board = leaderboard(report, grid_table(spark, (Candidate(0, 5, 0.1, 1, 5), Candidate(1, 8, 0.1, 1, 5))))
+    assert [(r.run_id, r.train_accuracy, r.train_roc_auc, r.valid_accuracy, r.valid_pred_1) for r in board.collect()] == [
+        (1, 2, 3, 3, 9),
+        (0, 0, 1, 1, 7),
+    ]
+    assert board._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 2  # the measures and the grid
+
+
+
 def test_top_k_ties(spark):
     df = spark.createDataFrame([(1, 0.2), (2, 0.5), (3, 0.5), (4, 0.1)], "feature_index int, importance double")
     got = [(r.rank, r.feature_index) for r in top_k(df, "importance", "feature_index", 3).collect()]
