@@ -2,7 +2,8 @@
 
 A single split by date may favour a candidate by chance. Here the training window
 grows from year to year; scaling statistics and every candidate's trees come from
-its rows alone. Fits of several years run at once as concurrent Spark jobs.
+its rows alone. Fits of several years run at once as concurrent Spark jobs. The
+last years have the most rows and begin first, so that none of them runs alone at the end.
 """
 
 from __future__ import annotations
@@ -100,7 +101,7 @@ def scores_by_year(
         )
 
     with ThreadPoolExecutor(YEARS_AT_ONCE) as pool:
-        found = [s for s in pool.map(scored, years) if s is not None]
+        found = [s for s in pool.map(scored, sorted(years, reverse=True)) if s is not None]
     return reduce(DataFrame.unionByName, found) if found else None
 
 
@@ -188,7 +189,7 @@ def walk_forward(panel: DataFrame, assembler: ML.FeatureAssembler, years: range,
         return ML.score_all({run_id: fitted.models[run_id]}, rows, ["ticker", "month_end", "target", "next_etf_ret", "next_spy_ret"])
 
     with ThreadPoolExecutor(YEARS_AT_ONCE) as pool:
-        found = [s for s in pool.map(forecast, years) if s is not None]
+        found = [s for s in pool.map(forecast, sorted(years, reverse=True)) if s is not None]
     if not found:
         return spark.createDataFrame([], BACKTEST_SCHEMA)
     month = Window.partitionBy("month_end").orderBy(F.desc("prob_up"), "ticker")

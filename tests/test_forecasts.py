@@ -106,3 +106,13 @@ def test_walk_forward_chooses_on_the_two_years_before(spark, prepared):
     assert same_rows(found.select("ticker", "month_end", "prob_up", "prediction").collect(), expected.collect()) is None
     assert {r.run_id for r in found.select("run_id").distinct().collect()} == {tuned.best.run_id}
     assert yearly.walk_forward(panel.limit(0), stored_assembler(spark, prepared, spec), range(2023, 2024), spec).count() == 0
+
+
+def test_the_years_with_the_most_rows_begin_first(spark, monkeypatch):
+    begun = []
+    monkeypatch.setattr(yearly, "YEARS_AT_ONCE", 1)
+    monkeypatch.setattr(yearly, "fit_period", lambda panel, assembler, first, last, spec: begun.append(last))
+    panel = spark.createDataFrame([], panel_schema())
+    yearly.walk_forward(panel, None, range(2019, 2022))
+    assert yearly.scores_by_year(panel, None, range(2019, 2022)) is None
+    assert begun == [2018, 2017, 2016, 2020, 2019, 2018]

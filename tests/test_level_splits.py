@@ -43,3 +43,17 @@ def test_trees_are_those_of_a_fit_on_all_indicators(spark, rows, monkeypatch, fi
         assert both.count() == rows.count()
         assert both.where(F.abs(F.col("a") - F.col("b")) > 1e-9).count() == 0
     train.unpersist()
+
+
+def test_fits_on_some_indicators_share_their_assembled_rows(spark, rows, monkeypatch):
+    kept, fit_together = [], ML._fit_together
+
+    def fit(train, *rest):
+        kept.append(train.storageLevel.useMemory)
+        return fit_together(train, *rest)
+
+    monkeypatch.setattr(ML, "_fit_together", fit)
+    train = ML.training_rows(ML.FeatureAssembler(spark, N_LEVELS).transform(rows), 1).persist()
+    ML.fit_each(train, [Candidate(1, 2, 0.1, 1, 10)], cells=0)
+    train.unpersist()
+    assert kept and all(kept)
